@@ -199,14 +199,20 @@ def union_permits(city: DataFrame, county: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------- file checks
 
 
-def _data_rows(city_rows: DataFrame, county_rows: DataFrame) -> DataFrame:
-    city = city_records(city_rows).filter(is_city_data_row(F.col("permit_number")))
-    county = county_records(county_rows)
+def _data_rows(city_rows: DataFrame | None, county_rows: DataFrame | None) -> DataFrame:
     cols = ["file", "row_no", "permit_issued_date"]
-    return city.select(*cols).unionByName(county.select(*cols))
-
-
-def check_single_year(city_rows: DataFrame, county_rows: DataFrame) -> DataFrame:
+    parts = []
+    if city_rows is not None:
+        parts.append(city_records(city_rows).filter(is_city_data_row(F.col("permit_number"))).select(*cols))
+    if county_rows is not None:
+        parts.append(county_records(county_rows).select(*cols))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def check_single_year(city_rows: DataFrame | None, county_rows: DataFrame | None = None) -> DataFrame:
     """Per export file: how many calendar years its issue dates span, the first, and unreadable dates."""
     yr = F.year("permit_issued_date")
     out = _data_rows(city_rows, county_rows).groupBy("file").agg(

@@ -1,0 +1,216 @@
+"""Area and connected pieces of the union of polygons that share a key.
+
+Used to dissolve condo footprints into projects and unit parcels into their
+parent parcel. Spark does the partitioning: parts are de-duplicated per key
+(stacked copies of one shape are the common case), keys with a single distinct
+part are measured with column expressions, and only keys whose parts may
+overlap reach :func:`union_measure`, one key per call, through
+``applyInPandas``.
+
+The union is measured from its boundary. Every edge is split where it meets an
+edge of another part; a split piece is on the union's boundary unless its
+midpoint lies strictly inside another part, or it runs along another part's
+edge in the opposite direction (two neighbours sharing a side), or it runs
+along another part's edge in the same direction and that part comes first (a
+stacked copy). The union's area is the shoelace sum over the kept pieces, with
+shells counter-clockwise and holes clockwise. Two parts belong to one piece of
+the union when an edge piece of one lies inside or along the other, so parts
+that only touch at a point stay separate.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+
+# Distance, in coordinate units (feet), within which a point counts as on an edge.
+ON_EDGE_TOLERANCE = 1e-6
+
+
+def _signed_area2(r: np.ndarray) -> float:
+    x, y = r[:, 0], r[:, 1]
+    return float(np.sum(x[:-1] * y[1:] - x[1:] * y[:-1]))
+
+
+def _closed(r: np.ndarray) -> np.ndarray:
+    if len(r) and (r[0] != r[-1]).any():
+        r = np.vstack([r, r[:1]])
+    return r
+
+
+def _oriented_parts(parts: list[list[np.ndarray]]) -> list[list[np.ndarray]]:
+    out = []
+    for rings in parts:
+        fixed = []
+        for i, r in enumerate(rings):
+            r = _closed(np.asarray(r, dtype=float))
+            if len(r) < 4:
+                continue
+            a = _signed_area2(r)
+            if (i == 0 and a < 0) or (i > 0 and a > 0):
+                r = r[::-1]
+            fixed.append(r)
+        if fixed:
+            out.append(fixed)
+    return out
+
+
+def _edges(parts):
+    a, b, owner = [], [], []
+    for p, rings in enumerate(parts):
+        for r in rings:
+            s, e = r[:-1], r[1:]
+            keep = (s != e).any(axis=1)
+            a.append(s[keep])
+            b.append(e[keep])
+            owner.append(np.full(int(keep.sum()), p))
+    if not a:
+        return np.zeros((0, 2)), np.zeros((0, 2)), np.zeros(0, dtype=int)
+    return np.vstack(a), np.vstack(b), np.concatenate(owner)
+
+
+def _cross(u, v):
+    return u[..., 0] * v[..., 1] - u[..., 1] * v[..., 0]
+
+
+def _split_params(a, b, owner, block=256):
+    """For each edge, the sorted parameters in (0, 1) where edges of other parts meet it."""
+    n = len(a)
+    d = b - a
+    lo = np.minimum(a, b)
+    hi = np.maximum(a, b)
+    params = [[] for _ in range(n)]
+    for s in range(0, n, block):
+        i = np.arange(s, min(n, s + block))
+        ai, di = a[i][:, None, :], d[i][:, None, :]
+        aj, dj = a[None, :, :], d[None, :, :]
+        other = owner[i][:, None] != owner[None, :]
+        boxes = (lo[i][:, None, :] <= hi[None, :, :] + ON_EDGE_TOLERANCE).all(-1) & (
+            hi[i][:, None, :] >= lo[None, :, :] - ON_EDGE_TOLERANCE
+        ).all(-1)
+        cand = other & boxes
+        ii, jj = np.nonzero(cand)
+        if len(ii) == 0:
+            continue
+        A_i, D_i = ai[ii, 0], di[ii, 0]
+        A_j, D_j = aj[0, jj], dj[0, jj]
+        denom = _cross(D_i, D_j)
+        w = A_j - A_i
+        len_i = np.sqrt((D_i**2).sum(-1))
+        parallel = np.abs(denom) <= 1e-12 * len_i * np.sqrt((D_j**2).sum(-1))
+        with np.errstate(divide="ignore", invalid="ignore"):
+            t = _cross(w, D_j) / denom
+            u = _cross(w, D_i) / denom
+        proper = ~parallel & (t > 0) & (t < 1) & (u >= -1e-12) & (u <= 1 + 1e-12)
+        # Collinear overlaps: the other edge's endpoints split this edge.
+        dist = np.abs(_cross(D_i, w)) / np.maximum(len_i, 1e-300)
+        collinear = parallel & (dist <= ON_EDGE_TOLERANCE)
+        l2 = (D_i**2).sum(-1)
+        t1 = (w * D_i).sum(-1) / l2
+        t2 = ((A_j + D_j - A_i) * D_i).sum(-1) / l2
+        for k in np.nonzero(proper)[0]:
+            params[i[ii[k]]].append(t[k])
+        for k in np.nonzero(collinear)[0]:
+            for tv in (t1[k], t2[k]):
+                if 0 < tv < 1:
+                    params[i[ii[k]]].append(tv)
+    return params
+
+
+def _classify(m, dirs, owner_of_seg, parts, a, b, owner):
+    """For each midpoint: which parts hold it strictly inside, and which run along it (and how)."""
+    n_parts = len(parts)
+    inside = np.zeros((len(m), n_parts), dtype=bool)
+    along_same = np.zeros((len(m), n_parts), dtype=bool)
+    along_opp = np.zeros((len(m), n_parts), dtype=bool)
+    d = b - a
+    l2 = np.maximum((d**2).sum(-1), 1e-300)
+    for s in range(0, len(m), 256):
+        mm = m[s : s + 256]
+        w = mm[:, None, :] - a[None, :, :]
+        t = (w * d[None]).sum(-1) / l2[None]
+        dist = np.abs(_cross(d[None], w)) / np.sqrt(l2)[None]
+        on = (dist <= ON_EDGE_TOLERANCE) & (t >= -1e-12) & (t <= 1 + 1e-12)
+        dot = (dirs[s : s + 256][:, None, :] * d[None]).sum(-1)
+        # Even-odd crossings of the ray towards +x, per edge.
+        ay, by = a[None, :, 1], b[None, :, 1]
+        py, px = mm[:, None, 1], mm[:, None, 0]
+        straddle = (ay > py) != (by > py)
+        with np.errstate(divide="ignore", invalid="ignore"):
+            xat = a[None, :, 0] + (py - ay) * d[None, :, 0] / (by - ay)
+        crosses = straddle & (px < xat)
+        for p in range(n_parts):
+            cols = owner == p
+            on_p = on[:, cols]
+            any_on = on_p.any(1)
+            along_same[s : s + 256, p] = (on_p & (dot[:, cols] > 0)).any(1)
+            along_opp[s : s + 256, p] = (on_p & (dot[:, cols] < 0)).any(1)
+            odd = crosses[:, cols].sum(1) % 2 == 1
+            inside[s : s + 256, p] = odd & ~any_on
+    rows = np.arange(len(m))
+    inside[rows, owner_of_seg] = False
+    along_same[rows, owner_of_seg] = False
+    along_opp[rows, owner_of_seg] = False
+    return inside, along_same, along_opp
+
+
+def union_measure(parts: list[list[np.ndarray]]) -> tuple[float, int]:
+    """Area of the union of polygon parts and its number of connected pieces.
+
+    ``parts`` is a list of polygons, each a list of rings (``k x 2`` arrays), the
+    shell first and holes after.
+    """
+    parts = _oriented_parts(parts)
+    if not parts:
+        return 0.0, 0
+    origin = np.min(np.vstack([r for rings in parts for r in rings]), axis=0)
+    parts = [[r - origin for r in rings] for rings in parts]
+    if len(parts) == 1:
+        rings = parts[0]
+        return abs(_signed_area2(rings[0])) / 2 - sum(abs(_signed_area2(r)) / 2 for r in rings[1:]), 1
+    a, b, owner = _edges(parts)
+    params = _split_params(a, b, owner)
+    seg_a, seg_b, seg_owner = [], [], []
+    for k in range(len(a)):
+        ts = np.unique(np.clip(np.array([0.0, *params[k], 1.0]), 0.0, 1.0))
+        pa = a[k] + ts[:-1, None] * (b[k] - a[k])
+        pb = a[k] + ts[1:, None] * (b[k] - a[k])
+        pb[-1] = b[k]
+        seg_a.append(pa)
+        seg_b.append(pb)
+        seg_owner.append(np.full(len(pa), owner[k]))
+    sa, sb, so = np.vstack(seg_a), np.vstack(seg_b), np.concatenate(seg_owner)
+    mid = (sa + sb) / 2
+    inside, same, opp = _classify(mid, sb - sa, so, parts, a, b, owner)
+    earlier_same = same & (np.arange(len(parts))[None, :] < so[:, None])
+    keep = ~inside.any(1) & ~opp.any(1) & ~earlier_same.any(1)
+    area = float(np.sum(_cross(sa[keep], sb[keep]))) / 2.0
+
+    parent = list(range(len(parts)))
+
+    def find(i):
+        while parent[i] != i:
+            parent[i] = parent[parent[i]]
+            i = parent[i]
+        return i
+
+    linked = inside | same | opp
+    for s_idx, q in zip(*np.nonzero(linked)):
+        ra, rb = find(int(so[s_idx])), find(int(q))
+        if ra != rb:
+            parent[ra] = rb
+    pieces = len({find(i) for i in range(len(parts))})
+    return area, pieces
+
+
+def union_group(key: str):
+    """A function for ``groupBy(key).applyInPandas``: rows are parts given as ring coordinate lists."""
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        parts = []
+        for xs, ys in zip(pdf["xs"], pdf["ys"]):
+            parts.append([np.column_stack([np.asarray(rx, dtype=float), np.asarray(ry, dtype=float)]) for rx, ry in zip(xs, ys)])
+        area, pieces = union_measure(parts)
+        return pd.DataFrame({key: [pdf[key].iloc[0]], "union_area": [area], "pieces": [pieces]})
+
+    return run

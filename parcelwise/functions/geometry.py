@@ -68,6 +68,16 @@ def _edges(ring: Column) -> Column:
     )
 
 
+def _let(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` as a lambda variable.
+
+    Spark re-evaluates a sub-expression every time a lambda refers to it; binding
+    it through a one-element array keeps costly intermediate arrays (sorted
+    crossings, per-ring terms) from being rebuilt for every element.
+    """
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
 def _sum(arr: Column, zero) -> Column:
     return F.aggregate(arr, F.lit(zero), lambda acc, v: acc + v)
 
@@ -180,23 +190,33 @@ def centroid(geometry) -> Column:
                 (e.ay - y0 + e.by - y0).alias("sy"),
             ),
         )
-        a2 = _sum(F.transform(terms, lambda t: t.c), 0.0)
-        mx = _sum(F.transform(terms, lambda t: t.sx * t.c), 0.0)
-        my = _sum(F.transform(terms, lambda t: t.sy * t.c), 0.0)
-        w = F.when(i == 0, F.abs(a2)).otherwise(-F.abs(a2)) / 2.0
-        cx = x0 + F.try_divide(mx, a2 * 3.0)
-        cy = y0 + F.try_divide(my, a2 * 3.0)
-        return F.struct(
-            w.alias("w"),
-            F.when(a2 == 0, F.lit(0.0)).otherwise(w * cx).alias("wx"),
-            F.when(a2 == 0, F.lit(0.0)).otherwise(w * cy).alias("wy"),
+        sums = F.aggregate(
+            terms,
+            F.struct(F.lit(0.0).alias("a2"), F.lit(0.0).alias("mx"), F.lit(0.0).alias("my")),
+            lambda acc, t: F.struct(
+                (acc.a2 + t.c).alias("a2"), (acc.mx + t.sx * t.c).alias("mx"), (acc.my + t.sy * t.c).alias("my")
+            ),
         )
 
+        def weigh(st):
+            w = F.when(i == 0, F.abs(st.a2)).otherwise(-F.abs(st.a2)) / 2.0
+            cx = x0 + F.try_divide(st.mx, st.a2 * 3.0)
+            cy = y0 + F.try_divide(st.my, st.a2 * 3.0)
+            return F.struct(
+                w.alias("w"),
+                F.when(st.a2 == 0, F.lit(0.0)).otherwise(w * cx).alias("wx"),
+                F.when(st.a2 == 0, F.lit(0.0)).otherwise(w * cy).alias("wy"),
+            )
+
+        return _let(sums, weigh)
+
     rings = F.flatten(F.transform(_col(geometry), lambda part: F.transform(part, ring_stats)))
-    w = _sum(F.transform(rings, lambda r: r.w), 0.0)
-    wx = _sum(F.transform(rings, lambda r: r.wx), 0.0)
-    wy = _sum(F.transform(rings, lambda r: r.wy), 0.0)
-    return F.when(w != 0, F.struct((wx / w).alias("x"), (wy / w).alias("y")))
+    total = F.aggregate(
+        rings,
+        F.struct(F.lit(0.0).alias("w"), F.lit(0.0).alias("wx"), F.lit(0.0).alias("wy")),
+        lambda acc, r: F.struct((acc.w + r.w).alias("w"), (acc.wx + r.wx).alias("wx"), (acc.wy + r.wy).alias("wy")),
+    )
+    return _let(total, lambda t: F.when(t.w != 0, F.struct((t.wx / t.w).alias("x"), (t.wy / t.w).alias("y"))))
 
 
 def _widest_span(geometry: Column, y0: Column) -> Column:
@@ -219,17 +239,20 @@ def _widest_span(geometry: Column, y0: Column) -> Column:
                 )
             )
         )
-        n = F.size(xs)
-        starts = F.filter(F.sequence(F.lit(1), F.greatest(n, F.lit(1))), lambda k: (k % 2 == 1) & (k < n))
-        spans = F.transform(
-            starts,
-            lambda k: F.struct(
-                (F.try_element_at(xs, k + 1) - F.try_element_at(xs, k)).alias("w"),
-                ((F.try_element_at(xs, k) + F.try_element_at(xs, k + 1)) / 2.0).alias("x"),
-                y0.alias("y"),
-            ),
-        )
-        return F.array_max(spans)
+        def best_of(xs):
+            n = F.size(xs)
+            starts = F.filter(F.sequence(F.lit(1), F.greatest(n, F.lit(1))), lambda k: (k % 2 == 1) & (k < n))
+            spans = F.transform(
+                starts,
+                lambda k: F.struct(
+                    (F.try_element_at(xs, k + 1) - F.try_element_at(xs, k)).alias("w"),
+                    ((F.try_element_at(xs, k) + F.try_element_at(xs, k + 1)) / 2.0).alias("x"),
+                    y0.alias("y"),
+                ),
+            )
+            return F.array_max(spans)
+
+        return _let(xs, best_of)
 
     return F.array_max(F.filter(F.transform(geometry, part_best), lambda s: s.isNotNull()))
 
@@ -245,24 +268,32 @@ def interior_point(geometry) -> Column:
     between consecutive vertex heights is tried and the widest span wins.
     """
     g = _col(geometry)
-    ys = F.array_sort(F.array_distinct(F.transform(vertices(g), lambda p: p.y)))
-    lo = F.try_element_at(ys, F.lit(1))
-    hi = F.try_element_at(ys, F.lit(-1))
-    mid = (lo + hi) / 2.0
-    y0 = F.when(F.array_contains(ys, mid), (mid + F.array_min(F.filter(ys, lambda y: y > mid))) / 2.0).otherwise(mid)
-    first = _widest_span(g, y0)
-    n = F.size(ys)
-    bands = F.filter(F.sequence(F.lit(1), F.greatest(n, F.lit(1))), lambda k: k < n)
-    fallback = F.array_max(
-        F.filter(
-            F.transform(
-                bands, lambda k: _widest_span(g, (F.try_element_at(ys, k) + F.try_element_at(ys, k + 1)) / 2.0)
-            ),
-            lambda s: s.isNotNull(),
-        )
-    )
-    best = F.when(first.w > 0, first).otherwise(fallback)
-    return F.when(best.w > 0, F.struct(best.x.alias("x"), best.y.alias("y")))
+    ys_sorted = F.array_sort(F.array_distinct(F.transform(vertices(g), lambda p: p.y)))
+
+    def from_heights(ys):
+        lo = F.try_element_at(ys, F.lit(1))
+        hi = F.try_element_at(ys, F.lit(-1))
+        mid = (lo + hi) / 2.0
+        y0 = F.when(F.array_contains(ys, mid), (mid + F.array_min(F.filter(ys, lambda y: y > mid))) / 2.0).otherwise(mid)
+        n = F.size(ys)
+        bands = F.filter(F.sequence(F.lit(1), F.greatest(n, F.lit(1))), lambda k: k < n)
+
+        def choose(first):
+            fallback = F.array_max(
+                F.filter(
+                    F.transform(
+                        bands,
+                        lambda k: _widest_span(g, (F.try_element_at(ys, k) + F.try_element_at(ys, k + 1)) / 2.0),
+                    ),
+                    lambda s: s.isNotNull(),
+                )
+            )
+            return F.when(first.w > 0, first).otherwise(fallback)
+
+        best = _let(_widest_span(g, _let(y0, lambda v: v)), choose)
+        return _let(best, lambda b: F.when(b.w > 0, F.struct(b.x.alias("x"), b.y.alias("y"))))
+
+    return _let(ys_sorted, from_heights)
 
 
 def ring_issue(geometry) -> Column:

@@ -160,7 +160,7 @@ def zoning_density(
 
 def rank_row_density(located: DataFrame, permit_types: DataFrame, records: DataFrame) -> DataFrame:
     """Density of each located row on each parcel it sits on, single-family codes excluded, ranked."""
-    rows = located.filter(F.col("notes").isNotNull()).join(permit_types, PERMIT_KEY, "left")
+    rows = located.filter(F.col("notes").isNotNull()).drop("permit_type").join(permit_types, PERMIT_KEY, "left")
     rows = rows.filter(F.col("permit_type").isNull() | ~F.lower(F.col("permit_type")).startswith("bns"))
     distinct_pts = rows.select("x", "y").distinct()
     hits = spatial_join(distinct_pts, records.select("parcelid", "geometry", "acres"))

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from ..context import materialize
 from ..operators import clean, density, layers, locate, repair, reports, spatial
 from ..sources import store
+from ..streaming.exports import read_permit_store, run_export_stream
 from .inputs import Inputs
 
 
@@ -500,3 +501,13 @@ def housing_trend_by_class(spark: SparkSession, folder: str) -> DataFrame:
 def unlocated_permit_report(spark: SparkSession, folder: str) -> DataFrame:
     i = Inputs(spark, folder, "unlocated_permit_report")
     return reports.unlocated_report(i.located)
+
+
+# ---------------------------------------------------------------------------- stream
+
+
+def stream_permit_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean the export rows as a stream into a permit store and return the store."""
+    i = Inputs(spark, folder, "stream_permit_exports")
+    run_export_stream(spark, folder, f"{i.out}/store", f"{i.out}/landing", f"{i.out}/checkpoint", i.codes)
+    return read_permit_store(spark, f"{i.out}/store")

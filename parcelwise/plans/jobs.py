@@ -13,15 +13,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..context import materialize
-from ..operators import clean, density, layers, locate, repair, reports, spatial
+from ..operators import clean, density, layers, locate, polygon_repair, repair, reports, spatial
 from ..sources import store
 from ..streaming.exports import read_permit_store, run_export_stream
 from .inputs import Inputs
 
 
 
-
-
 # --------------------------------------------------------------------------- cleaning
 
 
@@ -338,6 +336,12 @@ def audit_layers(spark: SparkSession, folder: str) -> DataFrame:
     return layers.audit_layers({n: i.table(n) for n in layers.LAYER_KEYS})
 
 
+def repair_polygons(spark: SparkSession, folder: str) -> DataFrame:
+    """Every tax parcel with its validity problem; unclosed and self-crossing shapes rebuilt."""
+    i = Inputs(spark, folder)
+    return polygon_repair.repair_polygons(i.table("tax_parcels"), "parcelid")
+
+
 def convert_layer_wkt(spark: SparkSession, folder: str) -> DataFrame:
     i = Inputs(spark, folder)
     return layers.to_wkt(i.table("tax_parcels"))

@@ -50,8 +50,9 @@ PERMIT_COLUMNS = [
 
 
 def _codes(codes: DataFrame, group: str) -> DataFrame:
-    # The code list is a fixed, hand-kept table of a few dozen rows, so it is broadcast.
-    return F.broadcast(codes.filter(F.col("code_group") == group).select(F.col("code").alias("permit_type")).distinct())
+    # The code list is a small hand-kept table; no broadcast hint is given, so adaptive
+    # execution broadcasts it only when its measured size is under the broadcast threshold.
+    return codes.filter(F.col("code_group") == group).select(F.col("code").alias("permit_type")).distinct()
 
 
 # ---------------------------------------------------------------------------- city
@@ -241,9 +242,11 @@ def quarantine(city_rows: DataFrame, county_rows: DataFrame, codes: DataFrame, t
 def classify_permits(city_rows: DataFrame, codes: DataFrame) -> DataFrame:
     """Data rows per city permit type and code group; a code in two groups counts in both."""
     records = city_records(city_rows).filter(is_city_data_row(F.col("permit_number")))
-    labels = F.broadcast(codes.select(F.col("code").alias("permit_type"), "code_group", "label").distinct())
-    joined = records.select("permit_type").join(labels, "permit_type", "left")
-    return joined.groupBy("permit_type", "code_group").agg(F.min("label").alias("label"), F.count(F.lit(1)).alias("rows"))
+    # Counting per type first leaves one row per type to join, however many rows a common type has.
+    per_type = records.groupBy("permit_type").agg(F.count(F.lit(1)).alias("rows"))
+    labels = codes.groupBy(F.col("code").alias("permit_type"), "code_group").agg(F.min("label").alias("label"))
+    joined = per_type.join(labels, "permit_type", "left")
+    return joined.select("permit_type", "code_group", "label", "rows")
 
 
 def select_period(permits: DataFrame, from_year: int, to_year: int, end_date: str) -> DataFrame:

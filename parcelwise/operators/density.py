@@ -166,7 +166,8 @@ def rank_row_density(located: DataFrame, permit_types: DataFrame, records: DataF
     hits = spatial_join(distinct_pts, records.select("parcelid", "geometry", "acres"))
     j = rows.join(hits, ["x", "y"])
     j = j.withColumn("duac", floor_density("dwellings", "acres")).filter(F.col("duac").isNotNull())
-    return j.select(*PERMIT_KEY, "parcelid", "dwellings", "acres", "duac").transform(dense_rank_desc("duac"))
+    ranked = j.select(*PERMIT_KEY, "parcelid", "dwellings", "acres", "duac").transform(dense_rank_desc("duac"))
+    return ranked.select(*PERMIT_KEY, "parcelid", "dwellings", "acres", "duac", "rank")
 
 
 def dense_rank_desc(value: str):

@@ -1,6 +1,6 @@
 -- Rows on parcels of unmatched-address rows take the parcel's shortest address.
 WITH best AS (
-    SELECT fulladdress, arg_min(parcelid, (geometry.x, geometry.y, parcelid IS NULL, parcelid)) AS pid
+    SELECT fulladdress, min({'x': geometry.x, 'y': geometry.y, 'no_id': parcelid IS NULL, 'id': parcelid}).id AS pid
     FROM address_points GROUP BY fulladdress
 ),
 unmatched AS (

@@ -1,6 +1,6 @@
 -- Corrected permit rows without an address point, or whose chosen point has no parcel id.
 WITH best AS (
-    SELECT fulladdress, arg_min(parcelid, (geometry.x, geometry.y, parcelid IS NULL, parcelid)) AS pid
+    SELECT fulladdress, min({'x': geometry.x, 'y': geometry.y, 'no_id': parcelid IS NULL, 'id': parcelid}).id AS pid
     FROM address_points GROUP BY fulladdress
 )
 SELECT o.source, o.year, o.permit_number, o.address, b.fulladdress IS NOT NULL AS has_point

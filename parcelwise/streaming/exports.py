@@ -3,11 +3,13 @@
 Sheet rows of both offices are read with Structured Streaming from a folder of
 Parquet files. Each micro-batch is handled by ``foreachBatch``:
 
-1. the batch's raw rows are written to a landing table under a folder named by
-   the batch id, so replaying a batch after a failure overwrites, never doubles;
-2. the ``(source, year)`` slices the batch touches are cleaned again from all
-   landed rows of those slices (a header row may arrive after its data rows, and
-   the city's per-permit collapse spans files), and
+1. the batch's raw rows are written to a landing table partitioned by source,
+   year and batch id with dynamic partition overwrite, so replaying a batch after
+   a failure overwrites its own folders and never doubles rows;
+2. the ``(source, year)`` slices the batch touches are cleaned again from the
+   landed rows of those slices only (partition pruning skips every other slice;
+   a header row may arrive after its data rows, and the city's per-permit
+   collapse spans files), and
 3. those slices are replaced in the permit store by dynamic partition overwrite.
 
 Progress lives in the query's checkpoint, so a restarted query resumes with the
@@ -44,9 +46,21 @@ def _sheet_stream(spark: SparkSession, folder: str, pattern: str, source: str, m
     return reader.parquet(folder).withColumn("source", F.lit(source))
 
 
-def clean_slices(landing: DataFrame, codes: DataFrame, slices: DataFrame) -> DataFrame:
-    """Cleaned permits of the given ``(source, year)`` slices from all landed raw rows."""
-    raw = landing.withColumn("year", year_from_filename(F.col("file"))).join(slices, ["source", "year"], "left_semi")
+LANDING_SCHEMA = f"{SHEET_SCHEMA}, source string, year int, batch_id long"
+
+
+def clean_slices(landing: DataFrame, codes: DataFrame, slices: list[tuple[str, int | None]]) -> DataFrame:
+    """Cleaned permits of the given ``(source, year)`` slices from their landed raw rows.
+
+    ``slices`` is the short list of source-years one batch touched (at most two
+    offices times the years in the batch), so it is applied as a literal filter
+    that prunes the landing table's partitions.
+    """
+    wanted = F.lit(False)
+    for source, year in slices:
+        year_match = F.col("year").isNull() if year is None else (F.col("year") == year)
+        wanted = wanted | ((F.col("source") == source) & year_match)
+    raw = landing.filter(wanted)
     city = clean.clean_city(raw.filter(F.col("source") == "city").select("file", "row_no", "cells"), codes)
     county = clean.clean_county(raw.filter(F.col("source") == "county").select("file", "row_no", "cells"))
     return clean.union_permits(city, county)
@@ -57,9 +71,20 @@ def batch_handler(landing_path: str, store_path: str, codes: DataFrame):
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch.write.mode("overwrite").parquet(f"{landing_path}/batch_id={batch_id}")
-        slices = batch.select("source", year_from_filename(F.col("file")).alias("year")).distinct()
-        landed = spark.read.schema(f"{SHEET_SCHEMA}, source string").parquet(landing_path)
+        landed_rows = batch.withColumn("year", year_from_filename(F.col("file"))).withColumn(
+            "batch_id", F.lit(batch_id).cast("long")
+        )
+        (
+            landed_rows.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("source", "year", "batch_id")
+            .parquet(landing_path)
+        )
+        # One row per source and year in the batch: a handful of values.
+        slices = [(r["source"], r["year"]) for r in landed_rows.select("source", "year").distinct().collect()]
+        if not slices:
+            return
+        landed = spark.read.schema(LANDING_SCHEMA).parquet(landing_path)
         cleaned = clean_slices(landed, codes, slices)
         (
             cleaned.write.mode("overwrite")

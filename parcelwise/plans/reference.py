@@ -42,6 +42,10 @@ _NEEDS = {
     "repair_geocode_by_address": ("overridden",),
     "propagate_orphan_geocodes": ("overridden",),
     "repair_address_by_parcel": ("overridden",),
+    "measure_acres": (),
+    "spatial_join": (),
+    "spatial_tag": (),
+    "count_points_within": (),
 }
 
 

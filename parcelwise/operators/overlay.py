@@ -214,3 +214,105 @@ def union_group(key: str):
         return pd.DataFrame({key: [pdf[key].iloc[0]], "union_area": [area], "pieces": [pieces]})
 
     return run
+
+
+def union_tile_share(parts: list[list[np.ndarray]], ids: list[int], tile: tuple[int, int], side: float):
+    """One grid tile's share of the union of ``parts``, for keys too large for one call.
+
+    ``parts`` are every part whose box reaches the tile, already shifted so the
+    grid starts at the origin; ``side`` is the tile side and ``tile`` its
+    ``(column, row)``. Edges are split where other parts meet them and where
+    they cross the tile's sides, so each split piece lies in one tile; only
+    pieces whose midpoint this tile owns (half-open in x and y) are counted.
+    Every part able to cover such a midpoint reaches the tile, so each piece is
+    kept or dropped exactly as in :func:`union_measure`, and the shares of all
+    tiles add up to the union's area.
+
+    Returns ``(area_share, links)``: ``links`` maps each part id present to the
+    smallest id of the parts it is linked to through this tile's pieces (inside
+    or along each other, as in :func:`union_measure`), for joining pieces across
+    tiles afterwards.
+    """
+    ordered = sorted(zip(ids, parts), key=lambda t: t[0])
+    kept_parts, kept_ids = [], []
+    for pid, part in ordered:
+        oriented = _oriented_parts([part])
+        if oriented:
+            kept_parts.append(oriented[0])
+            kept_ids.append(pid)
+    if not kept_parts:
+        return 0.0, {}
+    tx, ty = tile
+    a, b, owner = _edges(kept_parts)
+    params = _split_params(a, b, owner)
+    d = b - a
+    for k in range(len(a)):
+        for line, axis in ((tx * side, 0), ((tx + 1) * side, 0), (ty * side, 1), ((ty + 1) * side, 1)):
+            if d[k, axis] != 0:
+                t = (line - a[k, axis]) / d[k, axis]
+                if 0 < t < 1:
+                    params[k].append(t)
+    seg_a, seg_b, seg_owner = [], [], []
+    for k in range(len(a)):
+        ts = np.unique(np.clip(np.array([0.0, *params[k], 1.0]), 0.0, 1.0))
+        pa = a[k] + ts[:-1, None] * d[k]
+        pb = a[k] + ts[1:, None] * d[k]
+        pb[-1] = b[k]
+        seg_a.append(pa)
+        seg_b.append(pb)
+        seg_owner.append(np.full(len(pa), owner[k]))
+    sa, sb, so = np.vstack(seg_a), np.vstack(seg_b), np.concatenate(seg_owner)
+    mid = (sa + sb) / 2
+    own = (np.floor(mid[:, 0] / side) == tx) & (np.floor(mid[:, 1] / side) == ty)
+    sa, sb, so, mid = sa[own], sb[own], so[own], mid[own]
+    parent = list(range(len(kept_parts)))
+
+    def find(i):
+        while parent[i] != i:
+            parent[i] = parent[parent[i]]
+            i = parent[i]
+        return i
+
+    area = 0.0
+    if len(mid):
+        inside, same, opp = _classify(mid, sb - sa, so, kept_parts, a, b, owner)
+        earlier_same = same & (np.arange(len(kept_parts))[None, :] < so[:, None])
+        keep = ~inside.any(1) & ~opp.any(1) & ~earlier_same.any(1)
+        area = float(np.sum(_cross(sa[keep], sb[keep]))) / 2.0
+        for s_idx, q in zip(*np.nonzero(inside | same | opp)):
+            ra, rb = find(int(so[s_idx])), find(int(q))
+            if ra != rb:
+                # Parts are sorted by id, so the smaller index is the smaller id.
+                parent[max(ra, rb)] = min(ra, rb)
+    links = {pid: kept_ids[find(i)] for i, pid in enumerate(kept_ids)}
+    return area, links
+
+
+def union_tile_group(key: str):
+    """A function for ``groupBy(key, tile).applyInPandas`` over the parts reaching one tile.
+
+    Input columns: the key, ``_tx``, ``_ty``, ``_side``, ``_ox``, ``_oy`` (the
+    key's grid origin), ``_id`` and the part as ring coordinate lists ``xs``,
+    ``ys``. Output: one row with the tile's area share and null part, then one
+    row per part with the smallest part id it is linked to in this tile.
+    """
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        ox, oy, side = float(pdf["_ox"].iloc[0]), float(pdf["_oy"].iloc[0]), float(pdf["_side"].iloc[0])
+        tile = (int(pdf["_tx"].iloc[0]), int(pdf["_ty"].iloc[0]))
+        parts = []
+        for xs, ys in zip(pdf["xs"], pdf["ys"]):
+            parts.append(
+                [np.column_stack([np.asarray(rx, dtype=float) - ox, np.asarray(ry, dtype=float) - oy]) for rx, ry in zip(xs, ys)]
+            )
+        area, links = union_tile_share(parts, [int(v) for v in pdf["_id"]], tile, side)
+        k = pdf[key].iloc[0]
+        rows = {key: [k], "area": [area], "part": [None], "linked": [None]}
+        for pid, root in links.items():
+            rows[key].append(k)
+            rows["area"].append(None)
+            rows["part"].append(pid)
+            rows["linked"].append(root)
+        return pd.DataFrame(rows)
+
+    return run

@@ -159,3 +159,28 @@ def test_repair_polygons_layer(spark):
     assert (got["none"].reason, got["none"].repaired, got["none"].valid) == ("null", False, False)
     # Nothing of positive area is left: kept as a null shape and flagged, never dropped.
     assert (got["line"].repaired, got["line"].valid, got["line"].geometry) == (True, False, None)
+
+
+def test_tiled_dissolve_equals_one_call(spark):
+    """Forcing every key through the tiled path gives the one-call area and pieces."""
+    rnd = random.Random(5)
+    rows = []
+    for g in range(4):
+        for _ in range(rnd.randint(12, 30)):
+            x0, y0 = rnd.uniform(0, 40), rnd.uniform(0, 40)
+            rows.append((f"g{g}", [[rect(x0, y0, x0 + rnd.uniform(1, 9), y0 + rnd.uniform(1, 9))]]))
+    # Strips sharing sides across tile lines, a holed lot, and two squares meeting at a corner.
+    rows += [("strips", [[rect(i, 0, i + 1, 10)]]) for i in range(20)]
+    rows += [("holed", [[rect(0, 0, 30, 30), rect(5, 5, 25, 25)[::-1]]]), ("holed", [[rect(10, 10, 12, 12)]])]
+    rows += [("holed", [[rect(40, 40, 41, 41)]]), ("holed", [[rect(41, 41, 42, 42)]])]
+    layer = _layer(spark, rows)
+    once = {r.key: (r.union_area, r.pieces) for r in layers.dissolve(layer, "key").collect()}
+    for per_tile in (1, 3):
+        tiled = {r.key: (r.union_area, r.pieces) for r in layers.dissolve(layer, "key", hot_key_parts=1, parts_per_tile=per_tile).collect()}
+        assert set(tiled) == set(once)
+        for k, (area, pieces) in once.items():
+            assert tiled[k][0] == pytest.approx(area, rel=1e-9), k
+            assert tiled[k][1] == pieces, k
+    assert once["strips"] == (pytest.approx(200.0), 1)
+    # The holed lot, the square in its hole, and two squares that only meet at a corner.
+    assert once["holed"] == (pytest.approx(900 - 400 + 4 + 2), 4)

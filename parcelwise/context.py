@@ -12,8 +12,18 @@ CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One Parquet table ``<folder>/<name>.parquet``."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    """One Parquet table ``<folder>/<name>.parquet``, spread over at least the session's default parallelism.
+
+    A large table is read in many splits and returned as scanned. A table small
+    enough to be one file is a single split, which would leave the per-row
+    geometry and text work on one core; it is spread round-robin over the
+    default parallelism first. Filters and column pruning still reach the scan.
+    """
+    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
 
 
 def shared_dir(spark: SparkSession) -> str:

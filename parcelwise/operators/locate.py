@@ -47,8 +47,12 @@ def apply_overrides(permits: DataFrame, overrides: DataFrame) -> DataFrame:
 
 
 def parcel_points(parcels: DataFrame) -> DataFrame:
-    """Per parcel id, the smallest interior point of its records with a shape of positive area."""
-    shaped = parcels.filter(F.col("geometry").isNotNull()).select("parcelid", "geometry").distinct()
+    """Per parcel id, the smallest interior point of its records with a shape of positive area.
+
+    Points are computed on the scanned rows, before any shuffle, so this costly
+    expression runs in every scan task; repeated records cannot change a minimum.
+    """
+    shaped = parcels.filter(F.col("geometry").isNotNull())
     pts = shaped.select("parcelid", G.interior_point(F.col("geometry")).alias("p"), G.area(F.col("geometry")).alias("a"))
     return pts.filter((F.col("a") > 0) & F.col("p").isNotNull()).groupBy("parcelid").agg(F.min("p").alias("p"))
 

@@ -19,6 +19,8 @@ _SHARED = {
     "permits": ("union_permits", ("city_permits", "county_permits")),
     "overrides": ("read_overrides", ()),
     "overridden": ("apply_overrides", ("permits", "overrides")),
+    "parcel_acres": ("measure_acres", ()),
+    "located_notes": ("located_notes", ("overridden", "parcel_acres")),
 }
 
 # Job -> shared relations its statement reads.
@@ -46,6 +48,8 @@ _NEEDS = {
     "spatial_join": (),
     "spatial_tag": (),
     "count_points_within": (),
+    "unlocated_permit_report": ("located_notes",),
+    "drop_unlocated_siblings": ("located_notes",),
 }
 
 

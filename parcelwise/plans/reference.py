@@ -50,6 +50,8 @@ _NEEDS = {
     "count_points_within": (),
     "unlocated_permit_report": ("located_notes",),
     "drop_unlocated_siblings": ("located_notes",),
+    "reproject_layer": (),
+    "repair_geocode_by_location": ("overridden",),
 }
 
 

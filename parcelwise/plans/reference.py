@@ -52,6 +52,7 @@ _NEEDS = {
     "drop_unlocated_siblings": ("located_notes",),
     "reproject_layer": (),
     "repair_geocode_by_location": ("overridden",),
+    "repair_by_affix": ("overridden",),
 }
 
 

@@ -53,6 +53,8 @@ _NEEDS = {
     "reproject_layer": (),
     "repair_geocode_by_location": ("overridden",),
     "repair_by_affix": ("overridden",),
+    "check_single_year": (),
+    "export_quality_report": (),
 }
 
 

@@ -55,6 +55,8 @@ _NEEDS = {
     "repair_by_affix": ("overridden",),
     "check_single_year": (),
     "export_quality_report": (),
+    "stream_permit_exports": ("permits",),
+    "write_permit_files": ("permits",),
 }
 
 
@@ -77,15 +79,19 @@ def _closure(needs) -> list[str]:
     return order
 
 
-def reference_sql(job: str) -> str:
-    """A self-contained DuckDB statement giving the rows ``job`` must return."""
-    rels = _closure(_NEEDS[job])
-    body = _text(job)
+def with_shared(body: str, needs=()) -> str:
+    """``body`` made self-contained: the shared relations it reads come first as common table expressions."""
+    rels = _closure(needs)
     if not rels:
         return body
     ctes = ",\n".join(f"{rel} AS (\n{_text(_SHARED[rel][0])}\n)" for rel in rels)
     return f"WITH {ctes}\nSELECT * FROM (\n{body}\n)"
 
 
+def reference_sql(job: str) -> str:
+    """A self-contained DuckDB statement giving the rows ``job`` must return."""
+    return with_shared(_text(job), _NEEDS[job])
+
+
 def available() -> list[str]:
     return sorted(_NEEDS)

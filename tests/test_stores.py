@@ -76,9 +76,7 @@ def test_permit_files_round_trip_odd_text(spark, scratch):
     back = store.read_permit_files(spark, path, schema).select(*df.columns)
     got = sorted((tuple(r) for r in back.collect()), key=str)
     want = sorted((tuple(r) for r in df.collect()), key=str)
-    # CSV cannot tell an empty text from a missing one; both read back as null.
-    want = [tuple(None if v == "" else v for v in r) for r in want]
-    got = [tuple(None if v == "" else v for v in r) for r in got]
+    # Empty texts and nulls stay apart: "" comes back as "", null as null.
     assert got == want
 
 

@@ -57,6 +57,7 @@ _NEEDS = {
     "export_quality_report": (),
     "stream_permit_exports": ("permits",),
     "write_permit_files": ("permits",),
+    "quarantine_bad_rows": (),
 }
 
 

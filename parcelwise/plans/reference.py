@@ -58,6 +58,8 @@ _NEEDS = {
     "stream_permit_exports": ("permits",),
     "write_permit_files": ("permits",),
     "quarantine_bad_rows": (),
+    "standardize_addresses": ("permits",),
+    "load_layers": (),
 }
 
 

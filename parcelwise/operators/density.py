@@ -40,10 +40,12 @@ def permit_points(located: DataFrame) -> DataFrame:
 
 def parcel_records(parcels: DataFrame) -> DataFrame:
     """Distinct ``(parcelid, geometry)`` records with a shape, their area in acres and a record key."""
-    recs = parcels.filter(F.col("geometry").isNotNull()).select("parcelid", "geometry").distinct()
-    return recs.select(
+    # Area and key depend only on (parcelid, geometry), so they are computed on the scanned
+    # rows, before the shuffle that removes repeated records.
+    shaped = parcels.filter(F.col("geometry").isNotNull())
+    return shaped.select(
         "parcelid", "geometry", G.acres(F.col("geometry")).alias("acres"), F.xxhash64("parcelid", "geometry").alias("record")
-    )
+    ).distinct()
 
 
 def touched_parcels(points: DataFrame, records: DataFrame, keys: list[str] = PERMIT_KEY) -> DataFrame:

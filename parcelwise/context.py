@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -20,12 +19,15 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     On a cluster this setting names shared storage that every executor can reach,
-    and it is used as is. Only when it is unset (a local session, a test) is a
-    fresh local folder created and registered as the checkpoint folder.
+    and it is used as is. Only in a local session is a fresh local folder created
+    and registered when it is unset; on a cluster that would leave each executor
+    writing to its own disk, so there a missing setting is an error.
     """
     configured = spark.conf.get(CHECKPOINT_DIR_CONF, None)
     if configured:
         return configured.rstrip("/")
+    if not spark.sparkContext.master.split("[")[0] == "local":
+        raise RuntimeError(f"set {CHECKPOINT_DIR_CONF} to a folder that the driver and all executors share")
     local = tempfile.mkdtemp(prefix="parcelwise-")
     spark.conf.set(CHECKPOINT_DIR_CONF, local)
     try:
@@ -36,11 +38,8 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def run_dir(spark: SparkSession, job: str) -> str:
-    """A new, empty folder for one run of ``job`` under the shared folder."""
-    path = f"{shared_dir(spark)}/parcelwise/{job}/{uuid.uuid4().hex}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    """A new folder name for one run of ``job`` under the shared folder; writers create the folder."""
+    return f"{shared_dir(spark)}/parcelwise/{job}/{uuid.uuid4().hex}"
 
 
 def materialize(df: DataFrame, path: str) -> DataFrame:

@@ -1,10 +1,9 @@
-"""Connected components of a graph held as an edge table, by minimum-label propagation.
+"""Connected components of a graph held as an edge table, by repeated contraction.
 
-Every vertex starts with its own id as label; each round, every vertex takes the
-smallest label among itself and its neighbours. When a round changes nothing,
-vertices with equal labels form one component. Each round is one join and one
-grouping, so the graph never has to fit in one task; labels are checkpointed
-every round so lineage stays short however many rounds a long chain needs.
+Each round, every vertex points at the neighbour (or itself) that comes first in a fresh pseudo-random order, and the
+graph is contracted along these pointers. A constant share of the vertices disappears per round whatever the shape of
+the graph, so even a long chain needs only a logarithmic number of rounds. Each round is a grouping and two joins;
+no vertex, however many neighbours it has, needs its edges in one task. Rounds are checkpointed, so lineage stays short.
 """
 
 from __future__ import annotations
@@ -22,19 +21,35 @@ def min_label_components(edges: DataFrame, groups: list[str], src: str = "src",
     undirected and only join vertices of the same group. A self-edge
     ``(v, v)`` adds an isolated vertex.
     """
-    both = edges.select(*groups, F.col(src).alias("v"), F.col(dst).alias("w")).unionByName(
-        edges.select(*groups, F.col(dst).alias("v"), F.col(src).alias("w"))
-    )
-    both = checkpointed(both.distinct())
-    labels = checkpointed(both.groupBy(*groups, "v").agg(F.least(F.min("w"), F.first("v")).alias("label")))
-    while True:
-        offered = both.join(labels, [*groups, "v"]).select(*groups, F.col("w").alias("v"), "label")
-        new = checkpointed(
-            labels.unionByName(offered).groupBy(*groups, "v").agg(F.min("label").alias("label"))
+    given = checkpointed(edges.select(*groups, F.col(src).alias("v"), F.col(dst).alias("w")).distinct())
+    pointers = []
+    left = given.filter("v <> w")
+    while not left.isEmpty():
+        turn = len(pointers)
+        both = left.unionByName(left.select(*groups, F.col("w").alias("v"), F.col("v").alias("w")))
+
+        def place(name: str, turn: int = turn):
+            return F.struct(F.xxhash64(F.lit(turn), name).alias("order"), F.col(name).alias("id"))
+
+        step = checkpointed(
+            both.groupBy(*groups, "v")
+            .agg(F.min(place("w")).alias("first"))
+            .select(*groups, "v", F.least("first", place("v"))["id"].alias("to"))
         )
-        changed = new.join(labels.withColumnRenamed("label", "_old"), [*groups, "v"]).filter(
-            F.col("label") != F.col("_old")
+        pointers.append(step)
+        left = checkpointed(
+            left.join(step, [*groups, "v"])
+            .select(*groups, F.col("to").alias("a"), F.col("w").alias("v"))
+            .join(step, [*groups, "v"])
+            .select(*groups, F.least("a", "to").alias("v"), F.greatest("a", "to").alias("w"))
+            .filter("v <> w")
+            .distinct()
         )
-        labels = new
-        if changed.limit(1).count() == 0:
-            return labels.withColumnRenamed("v", "vertex")
+    roots = given.select(*groups, "v").unionByName(given.select(*groups, F.col("w").alias("v"))).distinct()
+    roots = roots.withColumn("root", F.col("v"))
+    for step in pointers:
+        step = step.withColumnRenamed("v", "root")
+        roots = roots.join(step, [*groups, "root"], "left").select(*groups, "v", F.coalesce("to", "root").alias("root"))
+    roots = checkpointed(roots)
+    labels = roots.groupBy(*groups, "root").agg(F.min("v").alias("label"))
+    return roots.join(labels, [*groups, "root"]).select(*groups, F.col("v").alias("vertex"), "label")

@@ -19,7 +19,6 @@ Exact copies are represented by one document throughout. Tokens are 64-bit hashe
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,6 +28,7 @@ from pyspark.sql import functions as F
 
 from ..context import materialize, run_dir
 from ..operators.components import min_label_components
+from . import filters
 from .tokens import SPACED_WORDS, hash_words, mix, shingle_sets, slices
 
 #: Each size class ends at this power of the largest size ratio that similar sets can have.
@@ -37,8 +37,6 @@ CLASS_RATIO_POWER = 3
 SPARE_PARTS = 0.08
 #: Documents per group of the matrix, on average at most; it bounds the size of a stored token union.
 GROUP_DOCS = 32
-#: Bits of the filter that spares unneeded documents the second reading. It only saves work: any size is right.
-FILTER_BITS = 1 << 22
 
 
 class SizeClasses:
@@ -126,21 +124,12 @@ def _profiles(docs: DataFrame, id_column: str, text_column: str, shingle: int, p
 
 def _token_sets(docs: DataFrame, id_column: str, text_column: str, shingle: int, wanted: DataFrame) -> DataFrame:
     """``(id, tokens)`` with the sorted token hashes, as bytes, of at least the documents in ``wanted``."""
-    place = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS))
-    bits = (
-        wanted.select(place.alias("p"))
-        .groupBy(F.shiftright("p", 5).alias("word"))
-        .agg(F.expr("bit_or(shiftleft(1L, int(p & 31)))").alias("bits"))
-        .toPandas()
-    )
-    words = np.zeros(FILTER_BITS // 32, np.int64)
-    words[bits["word"]] = bits["bits"]
-    mask = docs.sparkSession.sparkContext.broadcast(words.astype(np.uint32))
+    key = F.xxhash64("id").alias("key")
+    members = filters.build(wanted.select(key))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            p = batch.column(2).to_numpy()
-            batch = batch.filter(pa.array((mask.value[p >> 5] >> (p & 31).astype(np.uint32)) & 1 == 1))
+            batch = batch.filter(pa.array(filters.contains(members.value, batch.column(2).to_numpy())))
             for row, data, offsets in slices(batch.column(1)):
                 text, tokens = shingle_sets(hash_words(data, offsets, SPACED_WORDS), shingle)
                 ends = 8 * np.concatenate([[0], np.cumsum(np.bincount(text, minlength=len(offsets) - 1))])
@@ -152,7 +141,7 @@ def _token_sets(docs: DataFrame, id_column: str, text_column: str, shingle: int,
                 )
 
     columns = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column))
-    return columns.filter("id is not null").withColumn("place", place).mapInArrow(scan, "id long, tokens binary")
+    return columns.filter("id is not null").select("*", key).mapInArrow(scan, "id long, tokens binary")
 
 
 def _overlapping(pairs: DataFrame, percent: int, bound_only: bool = False) -> DataFrame:

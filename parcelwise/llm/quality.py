@@ -16,6 +16,10 @@ MARKS = "|»›•·!"
 #: A document is rejected if the lines left hold less than this share of its characters.
 MIN_KEPT_SHARE = 0.7
 
+MEASURES = (
+    "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "clean_text", "kept"
+)
+
 #: Phrases of site furniture. A line holding one is boilerplate if it is short.
 BOILERPLATE = (
     "all rights reserved|cookie|privacy policy|terms of (use|service)|copyright (©|\\\\(c\\\\)|[0-9]{4})|javascript|"
@@ -77,7 +81,7 @@ def measure(docs: DataFrame, text_column: str = "text") -> DataFrame:
             ),
         )
     )
-    return (
+    measured = (
         counted.withColumn("word_chars", F.length(F.array_join("_words", "")).cast("long"))
         .withColumn("n_symbols", F.expr(f"length(regexp_replace(_text, '[^{SYMBOLS}]+', ''))").cast("long"))
         .withColumn("n_dup_lines", (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"))
@@ -87,8 +91,10 @@ def measure(docs: DataFrame, text_column: str = "text") -> DataFrame:
         )
         .withColumn("base_failed", F.expr("n_words < 50 OR 100 * n_repeat_words > 50 * n_words"))
         .withColumn("kept", F.expr(f"NOT base_failed AND length(clean_text) >= {MIN_KEPT_SHARE} * length(_trimmed)"))
-        .drop("_text", "_trimmed", "_words", "_lines", "_low", "_runs", "_sorted", "_repeats")
     )
+    # Unpacked from an array of one, the measures are computed before any filter on them; else the optimiser would
+    # move such a filter down and repeat all expressions above within it.
+    return measured.select(*[c for c in docs.columns if c not in MEASURES], F.inline(F.array(F.struct(*MEASURES))))
 
 
 def clean_documents(docs: DataFrame, text_column: str = "text") -> DataFrame:

@@ -1,9 +1,10 @@
-"""Connected components of a graph held as an edge table, by repeated contraction.
+"""Connected components of a graph held as an edge table, by label hooking and shortcutting.
 
-Each round, every vertex points at the neighbour (or itself) that comes first in a fresh pseudo-random order, and the
-graph is contracted along these pointers. A constant share of the vertices disappears per round whatever the shape of
-the graph, so even a long chain needs only a logarithmic number of rounds. Each round is a grouping and two joins;
-no vertex, however many neighbours it has, needs its edges in one task. Rounds are checkpointed, so lineage stays short.
+Every vertex holds the id of a vertex of its component as its label, at first its own. Each round, a vertex takes the
+smallest label around it, the vertex it was labelled with is offered the same one, and labels are replaced by the labels
+of the vertices they name. The last two steps let labels travel in strides that double (the FastSV method of Zhang, Azad
+and Buluc), so long chains need few rounds. A round is a few joins and groupings; no vertex, however many neighbours it
+has, needs its edges in one task. Labels are written to shared storage after every round, which keeps lineage short.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..context import checkpointed
+from ..context import materialize, run_dir
 
 
 def min_label_components(edges: DataFrame, groups: list[str], src: str = "src", dst: str = "dst") -> DataFrame:
@@ -21,35 +22,25 @@ def min_label_components(edges: DataFrame, groups: list[str], src: str = "src",
     undirected and only join vertices of the same group. A self-edge
     ``(v, v)`` adds an isolated vertex.
     """
-    given = checkpointed(edges.select(*groups, F.col(src).alias("v"), F.col(dst).alias("w")).distinct())
-    pointers = []
-    left = given.filter("v <> w")
-    while not left.isEmpty():
-        turn = len(pointers)
-        both = left.unionByName(left.select(*groups, F.col("w").alias("v"), F.col("v").alias("w")))
-
-        def place(name: str, turn: int = turn):
-            return F.struct(F.xxhash64(F.lit(turn), name).alias("order"), F.col(name).alias("id"))
-
-        step = checkpointed(
-            both.groupBy(*groups, "v")
-            .agg(F.min(place("w")).alias("first"))
-            .select(*groups, "v", F.least("first", place("v"))["id"].alias("to"))
-        )
-        pointers.append(step)
-        left = checkpointed(
-            left.join(step, [*groups, "v"])
-            .select(*groups, F.col("to").alias("a"), F.col("w").alias("v"))
-            .join(step, [*groups, "v"])
-            .select(*groups, F.least("a", "to").alias("v"), F.greatest("a", "to").alias("w"))
-            .filter("v <> w")
-            .distinct()
+    folder = run_dir(edges.sparkSession, "components")
+    one_way = edges.select(*groups, F.col(src).alias("v"), F.col(dst).alias("w"))
+    both = one_way.unionByName(one_way.select(*groups, F.col("w").alias("v"), F.col("v").alias("w"))).distinct()
+    both = materialize(both, f"{folder}/edges")
+    labels = materialize(both.groupBy(*groups, "v").agg(F.least("v", F.min("w")).alias("label")), f"{folder}/0")
+    total, turn = None, 0
+    while True:
+        # Labels only ever fall, so a round that leaves their sum as it was has changed nothing.
+        now = labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
+        if now == total:
+            return labels.withColumnRenamed("v", "vertex")
+        total, turn = now, turn + 1
+        around = (
+            both.join(labels.withColumnsRenamed({"v": "w", "label": "offer"}), [*groups, "w"])
+            .groupBy(*groups, "v").agg(F.min("offer").alias("offer"))
+            .join(labels, [*groups, "v"])
         )
-    roots = given.select(*groups, "v").unionByName(given.select(*groups, F.col("w").alias("v"))).distinct()
-    roots = roots.withColumn("root", F.col("v"))
-    for step in pointers:
-        step = step.withColumnRenamed("v", "root")
-        roots = roots.join(step, [*groups, "root"], "left").select(*groups, "v", F.coalesce("to", "root").alias("root"))
-    roots = checkpointed(roots)
-    labels = roots.groupBy(*groups, "root").agg(F.min("v").alias("label"))
-    return roots.join(labels, [*groups, "root"]).select(*groups, F.col("v").alias("vertex"), "label")
+        offers = around.select(*groups, F.explode(F.array("v", "label")).alias("v"), F.least("offer", "label").alias("label"))
+        hooked = offers.groupBy(*groups, "v").agg(F.min("label").alias("label"))
+        further = hooked.select(*groups, F.col("v").alias("label"), F.col("label").alias("next"))
+        shortened = hooked.join(further, [*groups, "label"]).select(*groups, "v", F.col("next").alias("label"))
+        labels = materialize(shortened, f"{folder}/{turn}")

@@ -21,10 +21,10 @@ def build(values: DataFrame) -> Broadcast:
         values.select(place.alias("p"))
         .groupBy(F.shiftright("p", 5).alias("word"))
         .agg(F.expr("bit_or(shiftleft(1L, int(p & 31)))").alias("bits"))
-        .toPandas()
+        .toArrow()
     )
     table = np.zeros(FILTER_BITS // 32, np.uint32)
-    table[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64).astype(np.uint32)
+    table[words["word"].to_numpy()] = words["bits"].to_numpy().astype(np.uint32)
     return values.sparkSession.sparkContext.broadcast(table)
 
 

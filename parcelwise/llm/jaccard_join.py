@@ -48,9 +48,10 @@ class SizeClasses:
         while bounds[-1] < 1 << 40:
             bounds.append(max(bounds[-1] + 1, int(bounds[-1] * (100 / percent) ** CLASS_RATIO_POWER)))
         self.bounds = np.array(bounds)
-        differ = (100 - percent) * (self.bounds[1:] - 1) // percent
-        self.spare = np.where(differ > 0, np.ceil(SPARE_PARTS * differ), 0).astype(np.int64)
-        self.parts = differ + 1 + self.spare
+        #: By how many tokens, and so in how many parts at most, similar sets of a class can differ.
+        self.differ = (100 - percent) * (self.bounds[1:] - 1) // percent
+        self.spare = np.where(self.differ > 0, np.ceil(SPARE_PARTS * self.differ), 0).astype(np.int64)
+        self.parts = self.differ + 1 + self.spare
 
     def of(self, sizes: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.bounds, sizes, side="right") - 1
@@ -59,15 +60,20 @@ class SizeClasses:
         return -(-sizes * self.percent // 100)
 
 
-def part_keys(text: np.ndarray, tokens: np.ndarray, sizes: np.ndarray, classes: SizeClasses) -> tuple[np.ndarray, np.ndarray]:
+def part_keys(
+    text: np.ndarray, tokens: np.ndarray, sizes: np.ndarray, classes: SizeClasses
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """``(text number, key)`` for each filled part of each text, in each size class the text takes part in.
 
+    The third array has for each text how many keys it must share with any similar one.
+
     ``text`` and ``tokens`` list the distinct tokens by text; ``sizes`` counts them. If a pair agrees in no filled part,
     it agrees in more empty parts than are spare; texts with that many empty parts get keys for these as well.
     """
     own = classes.of(np.maximum(sizes, 1))
     lowest = classes.of(np.maximum(classes.smallest_partner(sizes), 1))
     texts, keys = [], []
+    needed = np.full(len(sizes), np.iinfo(np.int64).max)
     for lower in range(int((own - lowest).max(initial=0)) + 1):
         of_class = own - lower
         takes_part = (sizes > 0) & (of_class >= lowest)
@@ -86,16 +92,18 @@ def part_keys(text: np.ndarray, tokens: np.ndarray, sizes: np.ndarray, classes:
             sums[cell[order][starts]] = np.add.reduceat(mix(h[order] + np.uint64(1)), starts)
         owner = np.repeat(np.arange(len(sizes)), np.where(takes_part, parts, 0))
         empty = np.bincount(owner[~filled], minlength=len(sizes))
+        agreeing = np.bincount(owner[filled], minlength=len(sizes)) - classes.differ[of_class]
+        needed = np.where(takes_part, np.minimum(needed, np.maximum(agreeing, 1)), needed)
         wanted = filled | (empty > classes.spare[of_class])[owner]
         index = np.arange(len(owner)) - first_part[owner]
         key = mix(mix(sums + index.astype(np.uint64)) + of_class[owner].astype(np.uint64))
         texts.append(owner[wanted])
         keys.append(key[wanted])
-    return np.concatenate(texts), np.concatenate(keys)
+    return np.concatenate(texts), np.concatenate(keys), needed
 
 
 def _profiles(docs: DataFrame, id_column: str, text_column: str, shingle: int, percent: int) -> DataFrame:
-    """Per document: set size, two digests of the set, and its part keys."""
+    """Per document: set size, two digests of the set, its part keys, and how many of them similar documents share."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         classes = SizeClasses(percent)
@@ -109,16 +117,16 @@ def _profiles(docs: DataFrame, id_column: str, text_column: str, shingle: int, p
                 for seed in (3, 5):
                     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(tokens + np.uint64(seed)))])
                     digests.append((sums[first[1:]] - sums[first[:-1]]).view(np.int64))
-                owner, keys = part_keys(text, tokens, sizes, classes)
+                owner, keys, needed = part_keys(text, tokens, sizes, classes)
                 keys = keys[np.argsort(owner, kind="stable")]
                 ends = np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=n))]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(row, n), pa.array(sizes), *map(pa.array, digests),
+                    [batch.column(0).slice(row, n), pa.array(sizes), *map(pa.array, digests), pa.array(needed),
                      pa.ListArray.from_arrays(pa.array(ends), pa.array(keys.view(np.int64)))],
-                    ["id", "size", "digest", "digest2", "keys"],
+                    ["id", "size", "digest", "digest2", "needed", "keys"],
                 )
 
-    schema = "id long, size long, digest long, digest2 long, keys array<long>"
+    schema = "id long, size long, digest long, digest2 long, needed long, keys array<long>"
     return docs.select(F.col(id_column).cast("long"), F.col(text_column)).mapInArrow(scan, schema)
 
 
@@ -195,19 +203,19 @@ def near_duplicate_components(
     copies = profiles.filter("size > 0 and id is not null").groupBy("size", "digest", "digest2").agg(F.min("id").alias("first"))
 
     # Keys that several documents share; the smallest id of a key also is the first of its exact copies.
-    keys = profiles.filter("id is not null").select("id", F.explode("keys").alias("key"))
+    keys = profiles.filter("id is not null").select("id", "needed", F.explode("keys").alias("key"))
     shared = keys.groupBy("key").agg(F.min("id").alias("lead"), F.max("id").alias("last")).filter("lead < last").drop("last")
     hits = keys.join(shared, "key").join(copies.select(F.col("first").alias("id")).distinct(), "id", "left_semi")
     hits = materialize(hits.distinct(), f"{folder}/hits")
 
     # One comparison per document, with the earlier document that it shares most keys with.
     leads = (
-        hits.filter("lead < id").groupBy("id", "lead").count()
+        hits.filter("lead < id").groupBy("id", "lead", "needed").count().filter("count >= needed")
         .groupBy("id").agg(F.max(F.struct("count", -F.col("lead"))).alias("best"))
         .select("id", (-F.col("best.col2")).alias("lead"))
     )
     leads = materialize(leads, f"{folder}/leads")
-    wanted = leads.select("id").union(leads.select("lead")).distinct()
+    wanted = hits.select("id").distinct()
     sets = materialize(_token_sets(docs, id_column, text_column, shingle, wanted), f"{folder}/sets")
     left, right = sets.withColumnRenamed("tokens", "left"), sets.withColumnsRenamed({"id": "lead", "tokens": "right"})
     links = materialize(_overlapping(leads.join(left, "id").join(right, "lead"), percent).distinct(), f"{folder}/links")
@@ -221,13 +229,16 @@ def near_duplicate_components(
         clusters.join(sizes, "cluster").withColumn("group", F.xxhash64("cluster", cut)), f"{folder}/groups"
     )
 
-    # Documents that share a key with a group of another, larger cluster: bound, then open.
+    # Documents that share enough keys with a group of another, larger cluster: bound, then open.
     rank = F.struct("members", "cluster").alias("rank")
-    placed = hits.select("id", "key").join(grouped, "id")
+    placed = hits.select("id", "key", "needed").join(grouped, "id")
     mixed = placed.groupBy("key").agg(F.min("cluster").alias("a"), F.max("cluster").alias("b")).filter("a < b").select("key")
-    placed = materialize(placed.join(mixed, "key", "left_semi").select("key", "id", "group", rank), f"{folder}/mixed")
+    placed = materialize(placed.join(mixed, "key", "left_semi").select("key", "id", "needed", "group", rank), f"{folder}/mixed")
     targets = placed.select("key", "group", F.col("rank").alias("over")).distinct()
-    queries = placed.select("key", "id", "rank").join(targets, "key").filter("rank < over").select("id", "group").distinct()
+    queries = (
+        placed.drop("group").join(targets, "key").filter("rank < over")
+        .groupBy("id", "needed", "group").count().filter("count >= needed").select("id", "group")
+    )
     queries = materialize(queries, f"{folder}/queries")
     met = grouped.select("id", "group").join(queries.select("group").distinct(), "group", "left_semi")
     members = materialize(met.join(sets, "id"), f"{folder}/members")

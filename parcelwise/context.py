@@ -46,10 +46,11 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to Parquet at ``path`` and return it read back.
 
     Used to cut lineage between stages of a long job: a lost executor then
-    recomputes from the stored table, not from the raw exports.
+    recomputes from the stored table, not from the raw exports. The schema is
+    kept, so a table without rows can be read back too.
     """
     df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def checkpointed(df: DataFrame) -> DataFrame:

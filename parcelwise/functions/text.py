@@ -84,10 +84,3 @@ def standardized_address(address) -> Column:
             F.lit(False).alias("parsed"),
         )
     )
-
-
-def like_pattern_regex(pattern) -> Column:
-    """Turn a SQL ``LIKE`` pattern whose only wildcard is ``%`` into an anchored, case-blind regex."""
-    p = _c(pattern)
-    quoted = F.concat(F.lit(r"\Q"), F.regexp_replace(p, "%", r"\\E.*\\Q"), F.lit(r"\E"))
-    return F.concat(F.lit("(?is)^"), quoted, F.lit("$"))

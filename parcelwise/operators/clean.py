@@ -7,6 +7,8 @@ per-permit collapse (which aggregates partially before it shuffles).
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -213,14 +215,22 @@ def _data_rows(city_rows: DataFrame | None, county_rows: DataFrame | None) -> Da
     return out
 
 
+def _files(*tables: DataFrame | None) -> DataFrame:
+    """The distinct export files, also those that hold a header and no data rows."""
+    names = [t.select("file") for t in tables if t is not None]
+    return reduce(DataFrame.union, names).distinct()
+
+
 def check_single_year(city_rows: DataFrame | None, county_rows: DataFrame | None = None) -> DataFrame:
     """Per export file: how many calendar years its issue dates span, the first, and unreadable dates."""
     yr = F.year("permit_issued_date")
+    files = _files(city_rows, county_rows)
     out = _data_rows(city_rows, county_rows).groupBy("file").agg(
         F.count_distinct(yr).alias("years"),
         F.min(yr).alias("first_year"),
         F.count_if(F.col("permit_issued_date").isNull()).alias("null_dates"),
     )
+    out = files.join(out, "file", "left").fillna(0, ["years", "null_dates"])
     return out.select("file", "years", "first_year", "null_dates", (F.col("years") == 1).alias("single"))
 
 
@@ -270,13 +280,14 @@ def export_quality(city_rows: DataFrame, county_rows: DataFrame) -> DataFrame:
     )
     rows = city.unionByName(county)
     all_null = F.forall(F.col("cells"), lambda c: c.isNull())
-    return rows.groupBy("file").agg(
+    profile = rows.groupBy("file").agg(
         F.count(F.lit(1)).alias("data_rows"),
         (F.count(F.lit(1)) - F.count_distinct(F.col("cells"))).alias("repeats"),
         F.count_if(all_null).alias("blank_rows"),
         F.count_if(F.col("geocode").isNull() | (F.col("geocode") == "N/A")).alias("null_geocodes"),
         F.count_if(F.col("issued_text").isNull() | F.col("permit_issued_date").isNull()).alias("bad_dates"),
     )
+    return _files(city_rows, county_rows).join(profile, "file", "left").fillna(0)
 
 
 def file_years(city_rows: DataFrame, county_rows: DataFrame) -> DataFrame:

@@ -38,14 +38,17 @@ def permit_points(located: DataFrame) -> DataFrame:
     return located.filter(F.col("notes").isNotNull()).select(*PERMIT_KEY, "x", "y").distinct()
 
 
-def parcel_records(parcels: DataFrame) -> DataFrame:
-    """Distinct ``(parcelid, geometry)`` records with a shape, their area in acres and a record key."""
-    # Area and key depend only on (parcelid, geometry), so they are computed on the scanned
-    # rows, before the shuffle that removes repeated records.
+def shaped_parcels(parcels: DataFrame) -> DataFrame:
+    """Parcel rows with a shape, repeats included, their area in acres and a key of ``(parcelid, geometry)``."""
     shaped = parcels.filter(F.col("geometry").isNotNull())
     return shaped.select(
         "parcelid", "geometry", G.acres(F.col("geometry")).alias("acres"), F.xxhash64("parcelid", "geometry").alias("record")
-    ).distinct()
+    )
+
+
+def parcel_records(parcels: DataFrame) -> DataFrame:
+    """Distinct ``(parcelid, geometry)`` records with a shape, their area in acres and a record key."""
+    return shaped_parcels(parcels).distinct()
 
 
 def touched_parcels(points: DataFrame, records: DataFrame, keys: list[str] = PERMIT_KEY) -> DataFrame:
@@ -161,7 +164,10 @@ def zoning_density(
 
 
 def rank_row_density(located: DataFrame, permit_types: DataFrame, records: DataFrame) -> DataFrame:
-    """Density of each located row on each parcel it sits on, single-family codes excluded, ranked."""
+    """Density of each located row on each parcel row it sits on, single-family codes excluded, ranked.
+
+    ``records`` are the parcel layer's rows with area; a row that is repeated there counts each time.
+    """
     rows = located.filter(F.col("notes").isNotNull()).drop("permit_type").join(permit_types, PERMIT_KEY, "left")
     rows = rows.filter(F.col("permit_type").isNull() | ~F.lower(F.col("permit_type")).startswith("bns"))
     distinct_pts = rows.select("x", "y").distinct()

@@ -313,6 +313,8 @@ def union_tile_group(key: str):
             rows["area"].append(None)
             rows["part"].append(pid)
             rows["linked"].append(root)
-        return pd.DataFrame(rows)
+        # Part ids use all 64 bits, which a column of floats with gaps would lose.
+        ids = {name: pd.array(rows[name], dtype="Int64") for name in ("part", "linked")}
+        return pd.DataFrame(rows | ids)
 
     return run

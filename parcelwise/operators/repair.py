@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import geometry as G
-from ..functions.text import like_pattern_regex, standardized_address
+from ..functions.text import standardized_address
 from .locate import address_points_by_address, parcel_points, parent_id
 from .spatial import spatial_join
 
@@ -65,7 +65,7 @@ def _address_tokens(addrs: DataFrame) -> DataFrame:
     words = F.split(F.col("_u"), " ")
     later = F.slice(words, 2, F.greatest(F.size(words) - 2, F.lit(0)))
     pieces = F.array_distinct(
-        F.flatten(F.transform(later, lambda t: F.transform(F.sequence(F.lit(1), F.greatest(F.length(t), F.lit(1))), lambda i: F.substring(t, i, 10000))))
+        F.flatten(F.transform(later, lambda t: F.transform(F.sequence(F.lit(1), F.greatest(F.length(t), F.lit(1))), lambda i: F.substr(t, i))))
     )
     return a.select("fulladdress", F.element_at(words, 1).alias("_num"), F.explode(pieces).alias("_piece"))
 
@@ -79,10 +79,9 @@ def repair_addresses(permits: DataFrame, addrs: DataFrame) -> DataFrame:
     unknown = unknown_addresses(permits, addrs).select("address")
     parsed = unknown.select("address", standardized_address(F.col("address")).alias("s")).filter(F.col("s.parsed"))
     wanted = parsed.select(
-        "address", F.upper(F.col("s.number")).alias("_num"), F.upper(F.col("s.name")).alias("_piece"), F.col("s.pattern").alias("_pattern")
+        "address", F.upper(F.col("s.number")).alias("_num"), F.upper(F.col("s.name")).alias("_piece")
     )
     cand = wanted.join(_address_tokens(addrs), ["_num", "_piece"])
-    cand = cand.withColumn("_regex", like_pattern_regex(F.col("_pattern"))).filter(F.expr("fulladdress RLIKE _regex"))
     best = cand.groupBy("address").agg(F.min("fulladdress").alias("_new"))
     j = permits.join(best, "address", "left")
     changed = F.col("_new").isNotNull()

@@ -78,6 +78,42 @@ def new_residents(rollup: DataFrame, households: DataFrame) -> DataFrame:
     return j.select("geoid", "sum_dwellings", "household_size", (F.col("sum_dwellings") * F.col("household_size")).alias("new_residents"))
 
 
+def density_by_region(density: DataFrame, points: DataFrame, regions: DataFrame, areas: DataFrame, name_col: str = "nhood_name") -> DataFrame:
+    """Permits and dwellings per region and year, and dwellings per acre of the region's land in ``areas (region, acres)``."""
+    permits = density.select(*PERMIT_KEY, "sum_dwellings").join(permit_regions(points, regions, name_col), PERMIT_KEY)
+    totals = permits.groupBy("region", "year").agg(
+        F.count(F.lit(1)).alias("permits"), F.coalesce(F.sum("sum_dwellings"), F.lit(0)).alias("sum_dwellings")
+    )
+    per_acre = F.when(F.col("acres") > 0, F.col("sum_dwellings") / F.col("acres"))
+    return totals.join(areas, "region", "left").withColumn("density", per_acre).select(
+        "region", "year", "permits", "sum_dwellings", "acres", "density"
+    )
+
+
+def new_residents_by_region(
+    density: DataFrame, points: DataFrame, regions: DataFrame, blocks: DataFrame, households: DataFrame, name_col: str = "nhood_name"
+) -> DataFrame:
+    """New residents per region: each permit's dwellings times the mean household size of its census block.
+
+    Dwellings of permits without a block or household size are counted in ``unestimated_dwellings`` instead.
+    """
+    size = households.groupBy("geoid").agg(F.avg("hd01_s04").alias("household_size"))
+    block_of = smallest_match(points, PERMIT_KEY, blocks.select("geoid", "geometry"), "geoid")
+    permits = (
+        density.select(*PERMIT_KEY, "sum_dwellings")
+        .join(permit_regions(points, regions, name_col), PERMIT_KEY)
+        .join(block_of, PERMIT_KEY, "left")
+        .join(size, "geoid", "left")
+    )
+    unestimated = F.when(F.col("household_size").isNull(), F.col("sum_dwellings"))
+    return permits.groupBy("region").agg(
+        F.count(F.lit(1)).alias("permits"),
+        F.coalesce(F.sum("sum_dwellings"), F.lit(0)).alias("sum_dwellings"),
+        F.sum(F.col("sum_dwellings") * F.col("household_size")).alias("new_residents"),
+        F.coalesce(F.sum(unestimated), F.lit(0)).alias("unestimated_dwellings"),
+    )
+
+
 def dwellings_by_zone(density: DataFrame, points: DataFrame, zones: DataFrame) -> DataFrame:
     """Permits and dwellings per zoning code, source and year; each permit in its smallest code touched."""
     zone_of = smallest_match(points, PERMIT_KEY, zones.select("base", "geometry"), "base")

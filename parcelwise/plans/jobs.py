@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..context import materialize
+from ..functions import geometry as G
 from ..operators import clean, density, layers, locate, polygon_repair, repair, reports, spatial
 from ..sources import store
 from ..streaming.exports import read_permit_store, run_export_stream
@@ -29,15 +30,16 @@ def clean_city_permits(spark: SparkSession, folder: str) -> DataFrame:
     clean.check_single_year(i.city_rows).write.mode("overwrite").parquet(f"{i.out}/year_check")
     permits = i.city_permits
     permits.write.mode("overwrite").partitionBy("source", "year").parquet(f"{i.out}/permits")
-    return spark.read.parquet(f"{i.out}/permits").select(*clean.PERMIT_COLUMNS)
+    return spark.read.schema(permits.schema).parquet(f"{i.out}/permits").select(*clean.PERMIT_COLUMNS)
 
 
 def clean_county_permits(spark: SparkSession, folder: str) -> DataFrame:
     """Clean county exports (repeated export rows kept) and store them by source and year."""
     i = Inputs(spark, folder, "clean_county_permits")
-    i.county_permits.write.mode("overwrite").partitionBy("source", "year").parquet(f"{i.out}/permits")
+    permits = i.county_permits
+    permits.write.mode("overwrite").partitionBy("source", "year").parquet(f"{i.out}/permits")
     cols = [c for c in clean.PERMIT_COLUMNS if c != "construction_type"]
-    return spark.read.parquet(f"{i.out}/permits").select(*cols)
+    return spark.read.schema(permits.schema).parquet(f"{i.out}/permits").select(*cols)
 
 
 def year_from_filename(spark: SparkSession, folder: str) -> DataFrame:
@@ -445,7 +447,7 @@ def zoning_density(spark: SparkSession, folder: str) -> DataFrame:
 
 def rank_row_density(spark: SparkSession, folder: str) -> DataFrame:
     i = Inputs(spark, folder, "rank_row_density")
-    return density.rank_row_density(i.located, i.permit_types, i.records)
+    return density.rank_row_density(i.located, i.permit_types, density.shaped_parcels(i.parcels))
 
 
 def cumulative_project_density(spark: SparkSession, folder: str) -> DataFrame:
@@ -492,6 +494,20 @@ def new_residents_by_block(spark: SparkSession, folder: str) -> DataFrame:
     return reports.new_residents(reports.polygon_rollup(i.density, i.points, i.blocks), i.households)
 
 
+def density_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Dwellings permitted per acre of each neighbourhood and year; land that several shapes cover counts once."""
+    i = Inputs(spark, folder, "density_by_region")
+    land = layers.dissolve(i.nhoods, "nhood_name")
+    areas = land.select(F.col("nhood_name").alias("region"), (F.col("union_area") / G.SQUARE_FEET_PER_ACRE).alias("acres"))
+    return reports.density_by_region(i.density, i.points, i.nhoods, areas)
+
+
+def new_residents_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated new residents per neighbourhood, by the household size of the census block of each permit."""
+    i = Inputs(spark, folder, "new_residents_by_region")
+    return reports.new_residents_by_region(i.density, i.points, i.nhoods, i.blocks, i.households)
+
+
 def dwellings_by_zone_year(spark: SparkSession, folder: str) -> DataFrame:
     i = Inputs(spark, folder, "dwellings_by_zone_year")
     return reports.dwellings_by_zone(i.density, i.points, i.zoning.filter(F.col("base").isNotNull()))

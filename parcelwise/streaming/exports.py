@@ -40,10 +40,11 @@ STREAM_COLUMNS = [
 
 
 def _sheet_stream(spark: SparkSession, folder: str, pattern: str, source: str, max_files: int | None) -> DataFrame:
-    reader = spark.readStream.schema(SHEET_SCHEMA).option("pathGlobFilter", pattern)
+    # The pattern is part of the path, so that it matches tables stored as one file and as folders of part files.
+    reader = spark.readStream.schema(SHEET_SCHEMA)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder).withColumn("source", F.lit(source))
+    return reader.parquet(f"{folder.rstrip('/')}/{pattern}").withColumn("source", F.lit(source))
 
 
 LANDING_SCHEMA = f"{SHEET_SCHEMA}, source string, year int, batch_id long"

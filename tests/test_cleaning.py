@@ -105,7 +105,7 @@ def county_rows(spark):
         # 'SF' as square feet still reads as a home, as the rule is keyword-only.
         row("C4", "04000000004570000", "42040", "4 ASH CT", "New Construction", "storage 400 sf", "Riverton"),
         row("C5", "04000000004580000", "2015-02-06", "5 ASH CT", "new construction", "SFR", "Riverton"),
-        row("C6", "04000000004590000", "2015-02-06", "6 ASH CT", "New Construction", "SFR", "Huson"),
+        row("C6", "04000000004590000", "2015-02-06", "6 ASH CT", "New Construction", "SFR", "Fernhill"),
         row("C7", "04000000004600000", "2015-02-06", "7 ASH CT", "New Construction", "garage", "Riverton"),
         row("C8", "04000000004610000", "2015-02-06", "8 ASH CT", "New Construction", "na", "NA"),
         [None] * 9,

@@ -8,7 +8,7 @@ is, compares itself with the members, only if it shares enough tokens with that
    Tokens are dealt by hash into more parts than that, so similar documents agree in at least one whole part. The hash
    of a part's tokens is a key; only documents that share a key can be similar. Keys are made per size class, and a
    document takes part in the classes that partners of its size can fall in.
-2. **Groups.** A document is compared with the one earlier document it shares most keys with. Links found this way
+2. **Groups.** A document is compared with two earlier documents it shares keys with. Links found this way
    form clusters, which are cut into groups of bounded size.
 3. **Bound and open.** Documents that still share a key with a group of another cluster are held against the group's
    token union; groups that qualify are opened and their members compared. Pairs inside one cluster are already
@@ -208,11 +208,12 @@ def near_duplicate_components(
     hits = keys.join(shared, "key").join(copies.select(F.col("first").alias("id")).distinct(), "id", "left_semi")
     hits = materialize(hits.distinct(), f"{folder}/hits")
 
-    # One comparison per document, with the earlier document that it shares most keys with.
+    # Two comparisons per document: with the earlier document that it shares most keys with, and with the first of all,
+    # which in a large family of copies is the same for nearly every member.
     leads = (
-        hits.filter("lead < id").groupBy("id", "lead", "needed").count().filter("count >= needed")
-        .groupBy("id").agg(F.max(F.struct("count", -F.col("lead"))).alias("best"))
-        .select("id", (-F.col("best.col2")).alias("lead"))
+        hits.filter("lead < id").groupBy("id", "lead").count()
+        .groupBy("id").agg(F.max(F.struct("count", (-F.col("lead")).alias("back"))).alias("most"), F.min("lead").alias("first"))
+        .select("id", F.explode(F.array_distinct(F.array(-F.col("most.back"), "first"))).alias("lead"))
     )
     leads = materialize(leads, f"{folder}/leads")
     wanted = hits.select("id").distinct()

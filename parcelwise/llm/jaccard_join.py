@@ -23,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..context import materialize, run_dir
@@ -205,8 +205,10 @@ def near_duplicate_components(
     # Keys that several documents share; the smallest id of a key also is the first of its exact copies.
     keys = profiles.filter("id is not null").select("id", "needed", F.explode("keys").alias("key"))
     shared = keys.groupBy("key").agg(F.min("id").alias("lead"), F.max("id").alias("last")).filter("lead < last").drop("last")
-    hits = keys.join(shared, "key").join(copies.select(F.col("first").alias("id")).distinct(), "id", "left_semi")
-    hits = materialize(hits.distinct(), f"{folder}/hits")
+    hits = keys.join(shared, "key").distinct().join(copies.select(F.col("first").alias("id")).distinct(), "id", "left_semi")
+    # A document that shares fewer keys with all others together than with any similar one has no links.
+    hits = hits.withColumn("hits", F.count("*").over(Window.partitionBy("id"))).filter("hits >= needed").drop("hits")
+    hits = materialize(hits, f"{folder}/hits")
 
     # Two comparisons per document: with the earlier document that it shares most keys with, and with the first of all,
     # which in a large family of copies is the same for nearly every member.

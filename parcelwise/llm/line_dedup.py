@@ -53,7 +53,7 @@ def drop_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_colu
     numbered = rf"""aggregate(split(_text, '\\n'), struct(0 AS n, CAST(array() AS array<string>) AS kept), (a, l) -> struct(
         a.n + int({_HAS_WORD}) AS n,
         if({_HAS_WORD} AND array_contains(_covered, a.n), a.kept, array_append(a.kept, l)) AS kept),
-        a -> array_join(a.kept, '\\n'))"""
+        a -> array_join(a.kept, '\n'))"""
     text = F.when(F.col("_covered").isNull(), F.col(text_column)).otherwise(F.expr(numbered))
     joined = named.drop("n_lines", "n_removed").join(covered, ["_id", "_hash"], "left").withColumns(
         {

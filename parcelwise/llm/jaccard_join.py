@@ -152,38 +152,42 @@ def _token_sets(docs: DataFrame, id_column: str, text_column: str, shingle: int,
     return columns.filter("id is not null").select("*", key).mapInArrow(scan, "id long, tokens binary")
 
 
-def _overlapping(pairs: DataFrame, percent: int, bound_only: bool = False) -> DataFrame:
+def _overlapping(pairs: DataFrame, percent: int) -> DataFrame:
     """The rows of ``pairs`` whose ``left`` and ``right`` token sets are similar; both columns are dropped.
 
-    With ``bound_only``, ``right`` is a union of sets, and rows stay if ``left`` could be similar to one of them.
+    ``right`` may also be a union of sets, with the size of the smallest one in ``right_size``. Rows then stay if ``left``
+    shares as many tokens with the union as it would have to share with a set of that size.
     """
-    kept = [c for c in pairs.columns if c not in ("left", "right")]
+    kept = [c for c in pairs.columns if c not in ("left", "right", "right_size")]
+    if "right_size" not in pairs.columns:
+        pairs = pairs.withColumn("right_size", F.expr("length(right) div 8"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             similar = np.zeros(batch.num_rows, bool)
-            columns = batch.column("left"), batch.column("right")
-            for i, (left, right) in enumerate(zip(*columns, strict=True)):
+            columns = batch.column("left"), batch.column("right"), batch.column("right_size").to_pylist()
+            for i, (left, right, right_size) in enumerate(zip(*columns, strict=True)):
                 a = np.frombuffer(left.as_buffer(), np.uint64)
                 b = np.frombuffer(right.as_buffer(), np.uint64)
                 at = np.searchsorted(b, a)
                 common = int((b[np.minimum(at, len(b) - 1)] == a).sum())
-                whole = len(a) if bound_only else len(a) + len(b) - common
-                similar[i] = 100 * common >= percent * whole
+                similar[i] = (100 + percent) * common >= percent * (len(a) + right_size)
             yield batch.select(kept).filter(pa.array(similar))
 
     schema = pairs.select(*kept).schema
-    return pairs.select(*kept, "left", "right").mapInArrow(compare, schema)
+    return pairs.select(*kept, "left", "right", "right_size").mapInArrow(compare, schema)
 
 
 def _unions(members: DataFrame) -> DataFrame:
-    """``(group, union)``: the sorted distinct tokens of each group's members."""
+    """``(group, right, right_size)``: the sorted distinct tokens of each group's members, and the smallest set's size."""
 
     def unite(pdf):
         tokens = np.unique(np.frombuffer(b"".join(pdf["tokens"]), np.uint64))
-        return pdf.head(1)[["group"]].assign(union=tokens.tobytes())
+        return pdf.head(1)[["group"]].assign(right=tokens.tobytes(), right_size=pdf["tokens"].str.len().min() // 8)
 
-    return members.groupBy("group").applyInPandas(unite, "group long, union binary")
+    alone = members.filter("members = 1").select("group", F.col("tokens").alias("right"), F.expr("length(tokens) div 8").alias("right_size"))
+    several = members.filter("members > 1").select("group", "tokens")
+    return alone.unionByName(several.groupBy("group").applyInPandas(unite, "group long, right binary, right_size long"))
 
 
 def near_duplicate_components(
@@ -243,11 +247,12 @@ def near_duplicate_components(
         .groupBy("id", "needed", "group").count().filter("count >= needed").select("id", "group")
     )
     queries = materialize(queries, f"{folder}/queries")
-    met = grouped.select("id", "group").join(queries.select("group").distinct(), "group", "left_semi")
+    met = grouped.select("id", "group", "members").join(queries.select("group").distinct(), "group", "left_semi")
     members = materialize(met.join(sets, "id"), f"{folder}/members")
-    bounded = queries.join(left, "id").join(_unions(members).withColumnRenamed("union", "right"), "group")
-    opened = materialize(_overlapping(bounded, percent, bound_only=True).distinct(), f"{folder}/opened")
-    pairs = opened.join(left, "id").join(members.withColumnsRenamed({"id": "lead", "tokens": "right"}), "group").drop("group")
+    bounded = queries.join(left, "id").join(_unions(members), "group")
+    opened = materialize(_overlapping(bounded, percent).distinct(), f"{folder}/opened")
+    met = members.select("group", F.col("id").alias("lead"), F.col("tokens").alias("right"))
+    pairs = opened.join(left, "id").join(met, "group").drop("group")
     more = _overlapping(pairs, percent).distinct()
 
     edges = clusters.select("id", F.col("cluster").alias("lead")).unionByName(more.select("id", "lead"))

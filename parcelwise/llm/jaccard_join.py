@@ -92,7 +92,9 @@ def part_keys(
             sums[cell[order][starts]] = np.add.reduceat(mix(h[order] + np.uint64(1)), starts)
         owner = np.repeat(np.arange(len(sizes)), np.where(takes_part, parts, 0))
         empty = np.bincount(owner[~filled], minlength=len(sizes))
-        agreeing = np.bincount(owner[filled], minlength=len(sizes)) - classes.differ[of_class]
+        # A text of this size differs from a similar one in no more tokens than this, often fewer than its class allows.
+        differ = np.minimum(classes.differ[of_class], (100 - classes.percent) * sizes // classes.percent)
+        agreeing = np.bincount(owner[filled], minlength=len(sizes)) - differ
         needed = np.where(takes_part, np.minimum(needed, np.maximum(agreeing, 1)), needed)
         wanted = filled | (empty > classes.spare[of_class])[owner]
         index = np.arange(len(owner)) - first_part[owner]

@@ -3,9 +3,10 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
-from parcelwise.llm.jaccard_join import keep_one_per_family, near_duplicate_components
+from parcelwise.llm.jaccard_join import SizeClasses, keep_one_per_family, near_duplicate_components, part_keys
 
 
 def shingles(text, size):
@@ -59,6 +60,20 @@ def test_families_match_brute_force(spark, texts, size, percent):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == families(texts, size, percent)
 
 
+@pytest.mark.parametrize("percent", [80, 85])
+def test_similar_sets_share_the_keys_they_need(percent):
+    draw = np.random.default_rng(5)
+    for size in [*range(1, 60), *range(60, 900, 23)]:
+        # As different as two similar sets can be: tokens replaced, and tokens only added.
+        replaced = size * (100 - percent) // (100 + percent)
+        added = size * (100 - percent) // percent
+        tokens = draw.integers(0, 2**63, size + added, dtype=np.uint64)
+        for a, b in [(tokens[:size], tokens[replaced : size + replaced]), (tokens[:size], tokens)]:
+            text, sizes = np.repeat([0, 1], [len(a), len(b)]), np.array([len(a), len(b)])
+            owner, keys, needed = part_keys(text, np.concatenate([np.sort(a), np.sort(b)]), sizes, SizeClasses(percent))
+            assert len(set(keys[owner == 0]) & set(keys[owner == 1])) >= needed.max()
+
+
 def test_odd_rows(spark):
     rows = [(None, "a b c d e"), (7, "a b c d e"), (7, "a b c d e"), (3, "a b c d e"), (4, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")

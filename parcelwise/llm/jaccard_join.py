@@ -209,9 +209,11 @@ def near_duplicate_components(
     copies = profiles.filter("size > 0 and id is not null").groupBy("size", "digest", "digest2").agg(F.min("id").alias("first"))
 
     # Keys that several documents share; the smallest id of a key also is the first of its exact copies.
+    # A window finds both with one shuffle of the keys, the largest table here.
     keys = profiles.filter("id is not null").select("id", "needed", F.explode("keys").alias("key"))
-    shared = keys.groupBy("key").agg(F.min("id").alias("lead"), F.max("id").alias("last")).filter("lead < last").drop("last")
-    hits = keys.join(shared, "key").distinct().join(copies.select(F.col("first").alias("id")).distinct(), "id", "left_semi")
+    of_key = Window.partitionBy("key")
+    shared = keys.withColumns({"lead": F.min("id").over(of_key), "last": F.max("id").over(of_key)}).filter("lead < last")
+    hits = shared.drop("last").distinct().join(copies.select(F.col("first").alias("id")).distinct(), "id", "left_semi")
     # A document that shares fewer keys with all others together than with any similar one has no links.
     hits = hits.withColumn("hits", F.count("*").over(Window.partitionBy("id"))).filter("hits >= needed").drop("hits")
     hits = materialize(hits, f"{folder}/hits")
@@ -227,6 +229,7 @@ def near_duplicate_components(
     wanted = hits.select("id").distinct()
     sets = materialize(_token_sets(docs, id_column, text_column, shingle, wanted), f"{folder}/sets")
     left, right = sets.withColumnRenamed("tokens", "left"), sets.withColumnsRenamed({"id": "lead", "tokens": "right"})
+    right = right.join(leads.select("lead").distinct(), "lead", "left_semi")
     links = materialize(_overlapping(leads.join(left, "id").join(right, "lead"), percent).distinct(), f"{folder}/links")
 
     # Clusters along these links, cut into groups of bounded size.

@@ -1,38 +1,48 @@
-"""Removal of passages that repeat across a corpus, found by overlapping windows of three lines."""
+"""Removal of passages that repeat across a corpus, found by overlapping windows of three lines or sentences."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-WINDOW_LINES = 3
+WINDOW_UNITS = 3
+#: A line of more characters is a passage by itself: windows see its sentences, or its thirds if it has fewer than three.
+LONG_LINE_CHARS = 200
 #: Lines are compared without white space at their ends; lines without a word stay and are in no window.
-_HAS_WORD = r"l RLIKE '[^\\x20\\x09-\\x0D]'"
-_LINES = rf"transform(filter(split(_text, '\\n'), l -> {_HAS_WORD}), l -> btrim(l, ' \\u0009\\u000B\\u000C\\u000D'))"
+_LINES = r"transform(split(_text, '\\n'), l -> btrim(l, ' \u0009\u000B\u000C\u000D'))"
+#: The units of each line, in an array per line.
+_UNITS = rf"""transform({_LINES}, l -> CASE
+    WHEN l = '' THEN CAST(array() AS array<string>)
+    WHEN length(l) <= {LONG_LINE_CHARS} THEN array(l)
+    WHEN l RLIKE '(?s)[.!?]\\s+\\S.*?[.!?]\\s' THEN split(l, '\\s(?<=[.!?]\\s)')
+    ELSE array(left(l, length(l) div 3), substr(l, length(l) div 3 + 1, length(l) div 3), substr(l, length(l) div 3 * 2 + 1)) END)"""
 
 
 def drop_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``docs`` without the lines of repeated passages, plus ``n_lines`` and ``n_removed``.
 
-    Every run of ``WINDOW_LINES`` consecutive lines that occurs more than once in the corpus keeps its first occurrence,
-    by document id and place in the text; the lines that any later occurrence covers are removed. Texts with fewer lines
-    have no window and stay as they are, as do null and empty texts. Rows that repeat both id and text are one
+    A text is read as units: its lines, and the sentences of its long lines. Every run of ``WINDOW_UNITS`` consecutive
+    units that occurs more than once in the corpus keeps its first occurrence, by document id and place in the text; the
+    lines that later occurrences cover from end to end are removed. A text with fewer units is one run as a whole, so
+    later copies of it are emptied. Null and empty texts stay as they are. Rows that repeat both id and text are one
     occurrence and stay alike; documents with a null id come last in the order. Existing columns named ``n_lines`` or
     ``n_removed`` are replaced.
     """
     named = docs.withColumns(
         {"_text": F.coalesce(F.col(text_column), F.lit("")), "_id": F.coalesce(F.col(id_column), F.lit(2**63 - 1))}
     ).withColumn("_hash", F.xxhash64("_text"))
+    # Each unit is hashed once; places after the end of a short text are null, which hashes pass over.
+    window = ", ".join(f"get(_units, i + {k})" for k in range(WINDOW_UNITS))
     runs = (
-        named.select("_id", "_hash", F.expr(_LINES).alias("_lines"))
-        .filter(F.size("_lines") >= WINDOW_LINES)
+        named.filter(F.col("_text").rlike(r"[^\x20\x09-\x0D]"))
+        .select("_id", "_hash", F.expr(f"transform(flatten({_UNITS}), u -> struct(xxhash64(u), hash(u)))").alias("_units"))
         .select(
             "_id",
             "_hash",
             F.posexplode(
                 F.expr(
-                    f"""transform(sequence(0, size(_lines) - {WINDOW_LINES}), i ->
-                        struct(xxhash64(slice(_lines, i + 1, {WINDOW_LINES})) AS a, hash(slice(_lines, i + 1, {WINDOW_LINES})) AS b))"""
+                    f"""transform(sequence(0, greatest(size(_units) - {WINDOW_UNITS}, 0)), i ->
+                        struct(xxhash64({window}) AS a, hash({window}) AS b))"""
                 )
             ).alias("_at", "_run"),
         )
@@ -46,20 +56,27 @@ def drop_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_colu
     covered = (
         runs.join(repeated, ["a", "b"]).filter(place != F.col("first"))
         .groupBy("_id", "_hash").agg(F.collect_set("_at").alias("_starts"))
-        .withColumn("_covered", F.expr(f"array_distinct(flatten(transform(_starts, s -> sequence(s, s + {WINDOW_LINES - 1}))))"))
+        .withColumn("_covered", F.expr(f"array_sort(array_distinct(flatten(transform(_starts, s -> sequence(s, s + {WINDOW_UNITS - 1})))))"))
         .drop("_starts")
     )
-    # Number the lines that have a word, then leave out the covered numbers.
-    numbered = rf"""aggregate(split(_text, '\\n'), struct(0 AS n, CAST(array() AS array<string>) AS kept), (a, l) -> struct(
-        a.n + int({_HAS_WORD}) AS n,
-        if({_HAS_WORD} AND array_contains(_covered, a.n), a.kept, array_append(a.kept, l)) AS kept),
-        a -> array_join(a.kept, '\n'))"""
-    text = F.when(F.col("_covered").isNull(), F.col(text_column)).otherwise(F.expr(numbered))
-    joined = named.drop("n_lines", "n_removed").join(covered, ["_id", "_hash"], "left").withColumns(
-        {
-            text_column: text,
-            "n_lines": F.size(F.expr(_LINES)),
-            "n_removed": F.coalesce(F.size("_covered"), F.lit(0)),
-        }
+    # Count the units line by line, and leave out the lines whose units are all covered.
+    rest = rf"""aggregate(
+        zip_with(split(_text, '\\n'), {_UNITS}, (l, u) -> struct(l AS line, size(u) AS units)),
+        struct(0 AS n, 0 AS removed, CAST(array() AS array<string>) AS kept),
+        (a, l) -> if(l.units > 0 AND get(_covered, int(array_position(_covered, a.n)) + l.units - 2) = a.n + l.units - 1
+               AND array_contains(_covered, a.n),
+            struct(a.n + l.units AS n, a.removed + 1 AS removed, a.kept AS kept),
+            struct(a.n + l.units AS n, a.removed AS removed, array_append(a.kept, l.line) AS kept)),
+        a -> struct(array_join(a.kept, '\n') AS text, a.removed AS removed))"""
+    joined = (
+        named.drop("n_lines", "n_removed").join(covered, ["_id", "_hash"], "left")
+        .withColumn("_rest", F.when(F.col("_covered").isNotNull(), F.expr(rest)))
+        .withColumns(
+            {
+                text_column: F.when(F.col("_rest").isNull(), F.col(text_column)).otherwise(F.col("_rest.text")),
+                "n_lines": F.size(F.expr(f"filter({_LINES}, l -> l <> '')")),
+                "n_removed": F.coalesce("_rest.removed", F.lit(0)),
+            }
+        )
     )
     return joined.select(*[c for c in docs.columns if c not in ("n_lines", "n_removed")], "n_lines", "n_removed")

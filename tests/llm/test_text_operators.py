@@ -65,6 +65,37 @@ def test_later_occurrences_of_passages_are_removed(spark):
     assert line_dedup.drop_repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_long_lines_and_short_texts_are_passages_too(spark):
+    sentences = [" ".join(f"{word}{n}" for n in range(20)) + "." for word in ("red", "green", "blue", "grey")]
+    paragraph, unbroken = " ".join(sentences), "long" * 80
+    rows = [
+        (1, f"one\n{paragraph}\ntwo\n{unbroken}\nthree"),
+        (2, f"four\n{paragraph}\nfive"),
+        (3, f"six\n{unbroken}\nseven"),
+        (4, paragraph),
+        (5, f"{paragraph} And something new."),
+        (6, "A a\nB b"),
+        (7, "A a\n\n B b"),
+        (8, "A a"),
+        (9, "A a\nB b\nC c"),
+        (10, "A a"),
+    ]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: (r.text, r.n_lines, r.n_removed) for r in line_dedup.drop_repeated_passages(docs).collect()}
+    assert found == {
+        1: (rows[0][1], 5, 0),
+        2: ("four\nfive", 3, 1),
+        3: ("six\nseven", 3, 1),
+        4: ("", 1, 1),
+        5: (rows[4][1], 1, 0),
+        6: ("A a\nB b", 2, 0),
+        7: ("", 2, 2),
+        8: ("A a", 1, 0),
+        9: ("A a\nB b\nC c", 3, 0),
+        10: ("", 1, 1),
+    }
+
+
 def test_contamination_matches_plain_search(spark):
     draw = random.Random(8)
     words = [f"w{n}" for n in range(12)]

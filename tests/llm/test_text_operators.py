@@ -133,13 +133,25 @@ def test_every_speaker_gets_a_point_of_view(spark):
     assert found == {
         (1, 0, "ann"): ["Hi < |im_end|><|im_end|>", "Bye<|im_end|>"],
         (1, 0, "bob"): ["<|im_end|>"],
-        (1, 1, "cy"): ["Late<|im_end|>"],
+        (1, 0, "cy"): ["Late<|im_end|>"],
         (None, 0, "ann"): ["Lost<|im_end|>"],
     }
     bob = next(r.text for r in rows if r.speaker == "bob")
     assert bob.startswith("<|im_start|>system\nBe kind.<|im_end|>\n<|im_start|>user name=ann\nHi")
 
 
+def test_long_dialogues_keep_their_setting(spark):
+    # A made-up dialogue with widely spaced turn numbers; cy speaks only once, at the end.
+    turns = [(1, 0, "system", "Be kind.")] + [(1, 100 * n, "ann" if n % 2 else "bob", f"t{n}") for n in range(1, 9)] + [(1, 999, "cy", "t9")]
+    docs = spark.createDataFrame(turns, "conv_id long, turn int, role string, text string")
+    rows = chat.perspectives(docs, turns_per_part=4, shown_again=1).collect()
+    assert {(r.part, r.speaker) for r in rows} == {(part, who) for part in range(3) for who in ("ann", "bob", "cy")}
+    shown = {0: ["Be kind.", "t1", "t2", "t3"], 1: ["Be kind.", "t3", "t4", "t5", "t6", "t7"], 2: ["Be kind.", "t7", "t8", "t9"]}
+    assert all(re.findall(r"\n(.*)<\|im_end\|>", r.text) == shown[r.part] and r.n_turns == len(shown[r.part]) for r in rows)
+    learned = sorted(r.text[s.start : s.end].removesuffix("<|im_end|>") for r in rows for s in r.learn)
+    assert learned == [f"t{n}" for n in range(1, 10)]
+
+
 def test_shards_are_even_and_stable(spark):
     shards = [f"s{n}" for n in range(10)]
     table = sharding.fill_table(shards, 10_007)

@@ -23,7 +23,7 @@ INSULT, THREAT, TARGET, NEGATION, REPORT, OTHER = range(6)
 
 LEXICON = {
     THREAT: "kill hurt destroy beat burn crush töten umbringen schlagen verletzen tuer frapper détruire matar golpear destruir",
-    TARGET: "you your yourself u du dich dir euch toi vous ton votre tú usted vosotros",
+    TARGET: "you your yourself u du dich dir euch te toi vous ton votre tú usted vosotros",
     NEGATION: "not no never nobody isn't aren't don't nicht kein keine nie pas jamais aucun nunca jamás",
     REPORT: "said says wrote claimed called quote quoted reported allegedly sagte schrieb behauptete dit écrit dijo escribió",
 }
@@ -69,7 +69,7 @@ class Grammar:
         """The composed transducers' output for one clause."""
         total = 0.0
         reach, reported, aimed = 0, False, False
-        open_threat = 0.0  # a threat is a match only once its target is read
+        open_threat = 0.0  # a threat is a match once its target is read, before or after it
         for symbol, weight in symbols:
             reach = max(0, reach - 1)
             if symbol == NEGATION:
@@ -83,6 +83,8 @@ class Grammar:
                 weight *= (NEGATED if reach else 1) * (REPORTED if reported else 1)
                 if symbol == INSULT:
                     total += weight * (AIMED if aimed else 1)
+                elif aimed:
+                    total += weight
                 else:
                     open_threat += weight
         return total

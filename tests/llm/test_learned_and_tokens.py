@@ -63,6 +63,9 @@ def test_clauses_weigh_by_context():
 
     assert weight("you are an idiot") > weight("an idiot") > weight("not an idiot") > weight("he said not an idiot") > 0
     assert weight("they will hurt you") > 0 == weight("it can hurt")
+    # Made-up threats whose target comes first, one per language.
+    for threat in ("you they will hurt", "ich werde dich töten", "je vais vous frapper", "te voy a matar"):
+        assert weight(threat) == weight("they will hurt you")
 
 
 def test_nothing_learned_without_labels(spark):

@@ -12,10 +12,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..context import read_table, run_dir
-from . import archives, byte_bpe, chat, decontaminate, jaccard_join, language, line_dedup, quality, sharding, toxicity
+from . import (
+    alignment, archives, byte_bpe, chat, decontaminate, jaccard_join, language, line_dedup, periodic, quality, sharding,
+    simhash, toxicity,
+)
 
 SHARDS = [f"shard-{n:03d}" for n in range(64)]
 VOCABULARY = "byte_bpe_50k.tiktoken"
+#: The two tokenizers that are aligned.
+BYTE_LEVEL, PIECES = "byte_bpe_50k.json", "piece_bpe_32k.model"
 TOXIC_FROM = 0.3
 
 
@@ -103,3 +108,42 @@ def token_digests(spark: SparkSession, folder: str, vocabulary: str | None = Non
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def fingerprint_families(spark: SparkSession, folder: str) -> DataFrame:
+    """The SimHash of each document and the family of documents it belongs to: at most four differing bits per link."""
+    found = simhash.simhash_components(read_table(spark, folder, "documents"))
+    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def token_alignments(spark: SparkSession, folder: str, byte_level: str | None = None, pieces: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers overlap in each document, and how common these pairs are in all documents.
+
+    Both vocabulary files are by default looked up in the folder that TOKENIZER_DIR names.
+    """
+    paths = [given or os.path.join(os.environ["TOKENIZER_DIR"], name) for given, name in ((byte_level, BYTE_LEVEL), (pieces, PIECES))]
+    definitions = alignment.read_tokenizers(*paths)
+    tokens = alignment.stored_tokens(spark, read_table(spark, folder, "documents"), definitions)
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    aligned = alignment.align(tokens, definitions).select("row", "doc_id", "n_a", "n_b", "n_groups", "n_links", digest)
+    return aligned.join(alignment.link_strength(tokens, definitions), "row").select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
+
+
+def periodic_runs(docs: DataFrame) -> DataFrame:
+    """How often the texts of ``docs`` repeat themselves, the longest such run of each, and digests of all runs and of
+    the text without repeats."""
+    size, start, period = (F.col(f"longest.{name}") for name in ("length", "start", "period"))
+    ranked = F.transform("runs", lambda r: F.struct(r.length.alias("length"), (-r.start).alias("start"), (-r.period).alias("period")))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r.start, r.length, r.period), F.lit("\n")))
+    return periodic.collapse_runs(docs).withColumn("longest", F.array_max(ranked)).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        (-start).alias("start"),
+        size.alias("length"),
+        (-period).alias("period"),
+        F.floor(1000 * size / -period).cast("long").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )

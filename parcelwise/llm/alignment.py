@@ -6,31 +6,39 @@ share. Where tokens of both sequences end at the same byte, they are cut into gr
 give the pairs that share a group in the same way. Matrices are kept as compressed rows and multiplied row by row, as
 Gustavson's method does: each row of the left one picks the rows of the right one that its columns name.
 
-Texts are tokenized once and their ids stored. Counting pairs and looking the counts up again read the stored ids.
-Frequent pairs, of which there can only be a bounded number, are broadcast; all others meet their counts in a join.
+No token of either kind reaches over the start of a word, so texts are cut there, and each distinct part is tokenized and
+aligned once for a block of texts. A text's figures are sums over its parts. Frequent pairs, of which there can only be a
+bounded number, are broadcast with their counts; all others meet their counts in a join.
 """
 
 from __future__ import annotations
 
+import re
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, count
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
 import tokenizers
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..context import materialize, run_dir
 
-#: Bytes of text aligned at a time, unless one text has more.
-BLOCK_BYTES = 1 << 19
+#: Characters of text aligned at a time, unless one text has more.
+BLOCK_CHARS = 1 << 21
+#: Parts of texts whose tokens a task remembers.
+REMEMBERED = 200_000
 #: A pair is frequent if it has at least this share of all links, so no more than this many pairs can be.
 FREQUENT_PAIRS = 1 << 18
-#: Text put before each text, since the piece tokenizer starts every text with a blank.
+#: Put before each text, since the piece tokenizer starts every text with a blank.
 LEAD = " "
+#: Parts end before each blank between a visible character and a later one; both tokenizers start a new token there.
+PARTS = re.compile(r"\s*\S+(?:[^\S ]\s*\S+)*(?:\s+\Z)?|\s+")
 
 
 class Tokenizers(NamedTuple):
@@ -76,35 +84,6 @@ def _pieces(model: bytes) -> tuple[sentencepiece.SentencePieceProcessor, list[by
     ]
 
 
-def tokenize(docs: DataFrame, definitions: Tokenizers, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``(row, id, a, b)`` per row: a number for the row, and the token ids of its text by both tokenizers.
-
-    Both lists are empty for null and empty texts, and for texts that one of the tokenizers does not give back byte for
-    byte, such as those it normalizes. Repeated rows each give a row, null ids are kept, other columns are ignored.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast(tuple(definitions))
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (byte_level, bytes_a), (pieces, bytes_b) = _byte_level(shared.value[0]), _pieces(shared.value[1])
-        for batch in batches:
-            ids_a, ids_b = [], []
-            for value in batch.column(2):
-                text = value.as_py()
-                a = byte_level.encode(LEAD + text, add_special_tokens=False).ids if text else []
-                b = pieces.encode(text) if text else []
-                expected = (LEAD + text).encode() if text else b""
-                whole = all(b"".join(map(of.__getitem__, ids)) == expected for of, ids in ((bytes_a, a), (bytes_b, b)))
-                ids_a.append(np.array(a if whole else [], np.int32))
-                ids_b.append(np.array(b if whole else [], np.int32))
-            lists = [pa.array(ids, pa.list_(pa.int32())) for ids in (ids_a, ids_b)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], *lists], ["row", id_column, "a", "b"])
-
-    numbered = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_column), F.col(text_column).alias("a"))
-    empty = F.array().cast("array<int>")
-    schema = numbered.select("row", id_column, empty.alias("a"), empty.alias("b")).schema
-    return numbered.mapInArrow(scan, schema)
-
-
 class Rows(NamedTuple):
     """A sparse matrix of ones in compressed rows: row ``i`` has the columns ``columns[starts[i]:starts[i + 1]]``."""
 
@@ -124,6 +103,12 @@ class Rows(NamedTuple):
         return Rows(np.concatenate([[0], np.cumsum(counts)]), rows[order])
 
 
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers ``starts[i], starts[i] + 1, ...`` of each range, ``sizes[i]`` of them, one range after the other."""
+    before = np.cumsum(sizes) - sizes
+    return np.arange(int(sizes.sum())) + np.repeat(starts - before, sizes)
+
+
 def row_products(left: Rows, right: Rows) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """``(row, column, value)`` of the product's entries, row by row.
 
@@ -133,8 +118,7 @@ def row_products(left: Rows, right: Rows) -> tuple[np.ndarray, np.ndarray, np.nd
     sizes = np.diff(right.starts)[left.columns]
     owner = np.repeat(np.arange(len(left.starts) - 1), np.diff(left.starts))
     row = np.repeat(owner, sizes)
-    before = np.cumsum(sizes) - sizes
-    column = right.columns[np.arange(len(row)) + np.repeat(right.starts[left.columns] - before, sizes)]
+    column = right.columns[_ranges(right.starts[left.columns], sizes)]
     fresh = np.ones(len(row), bool)
     fresh[1:] = (row[1:] != row[:-1]) | (column[1:] != column[:-1])
     at = np.flatnonzero(fresh)
@@ -142,7 +126,7 @@ def row_products(left: Rows, right: Rows) -> tuple[np.ndarray, np.ndarray, np.nd
 
 
 class Aligned(NamedTuple):
-    """The tokens of several texts in a row over one range of bytes; ``*_first`` tell where each text starts."""
+    """The tokens of several parts in a row over one range of bytes; ``*_first`` tell where those of each part start."""
 
     a: np.ndarray
     b: np.ndarray
@@ -173,28 +157,70 @@ class Aligned(NamedTuple):
         return row_products(of_a.transposed(len(self.a)), of_b)
 
 
-def _blocks(batch: pa.RecordBatch, size_a: np.ndarray, size_b: np.ndarray) -> Iterator[tuple[int, Aligned]]:
-    """Cuts a batch with token lists ``a`` and ``b`` into ``(first row, aligned texts)`` of bounded size."""
-    ids, firsts = [], []
-    for name in ("a", "b"):
-        column = batch.column(name)
-        firsts.append(np.concatenate([[0], np.cumsum(column.value_lengths().to_numpy(zero_copy_only=False))]).astype(np.int64))
-        ids.append(column.flatten().to_numpy())
-    ends = np.cumsum(size_a[ids[0]])
-    text_ends = np.concatenate([[0], ends])[firsts[0]]
-    row = 0
-    while row < batch.num_rows:
-        last = int(np.searchsorted(text_ends, text_ends[row] + BLOCK_BYTES, side="right")) - 1
-        last = min(batch.num_rows, max(row + 1, last))
-        a, b = (tokens[first[row] : first[last]] for tokens, first in zip(ids, firsts, strict=True))
-        a_first, b_first = (first[row : last + 1] - first[row] for first in firsts)
-        yield row, Aligned(a, b, a_first, b_first, np.cumsum(size_a[a]), np.cumsum(size_b[b]))
-        row = last
-
-
-def _token_sizes(definitions: Tokenizers) -> tuple[np.ndarray, np.ndarray]:
-    """How many bytes each token id stands for, by both tokenizers."""
-    return tuple(np.array([len(t) for t in of]) for of in (_byte_level(definitions.a)[1], _pieces(definitions.b)[1]))
+class Texts(NamedTuple):
+    """Texts as sequences of parts: text ``i`` has the parts numbered ``order[first[i]:first[i + 1]]``."""
+
+    parts: Aligned
+    order: np.ndarray
+    first: np.ndarray
+
+    def sums(self, of_part: np.ndarray) -> np.ndarray:
+        """For each text, the sum of a figure over its parts."""
+        sums = np.concatenate([[0], np.cumsum(of_part[self.order])])
+        return sums[self.first[1:]] - sums[self.first[:-1]]
+
+
+class Reader:
+    """Cuts texts into parts and tokenizes those it has not met lately."""
+
+    def __init__(self, definitions: Tokenizers) -> None:
+        (self.byte_level, self.bytes_a), (self.pieces, self.bytes_b) = _byte_level(definitions.a), _pieces(definitions.b)
+        self.size_a, self.size_b = (np.array([len(t) for t in of]) for of in (self.bytes_a, self.bytes_b))
+        self.known: dict[str, tuple[list[int], list[int]]] = {}
+
+    def tokens(self, part: str) -> tuple[list[int], list[int]]:
+        """The ids of a part by both tokenizers; none if one of them does not give it back byte for byte."""
+        a = self.byte_level.encode(part, add_special_tokens=False).ids
+        b = self.pieces.encode(part.removeprefix(LEAD))
+        whole = all(b"".join(map(of.__getitem__, ids)) == part.encode() for of, ids in ((self.bytes_a, a), (self.bytes_b, b)))
+        return (a, b) if whole else ([], [])
+
+    def read(self, texts: list[str]) -> Texts:
+        """Texts that one of the tokenizers does not give back have no parts, like empty ones."""
+        numbers: defaultdict[str, int] = defaultdict(count().__next__)
+        cut = [PARTS.findall(LEAD + text) if text else [] for text in texts]
+        counts = np.array([len(parts) for parts in cut])
+        order = np.fromiter(map(numbers.__getitem__, chain.from_iterable(cut)), np.int64, counts.sum())
+        if len(self.known) > REMEMBERED:
+            self.known = {}
+        ids = []
+        for part in numbers:
+            found = self.known.get(part)
+            if found is None:
+                found = self.known[part] = self.tokens(part)
+            ids.append(found)
+        columns = []
+        for side, sizes in ((0, self.size_a), (1, self.size_b)):
+            first = np.concatenate([[0], np.cumsum([len(of_part[side]) for of_part in ids])]).astype(np.int64)
+            tokens = np.fromiter(chain.from_iterable(of_part[side] for of_part in ids), np.int64, first[-1])
+            columns.append((tokens, first, np.cumsum(sizes[tokens])))
+        (a, a_first, a_ends), (b, b_first, b_ends) = columns
+        parts = Aligned(a, b, a_first, b_first, a_ends, b_ends)
+        lost = Texts(parts, order, np.concatenate([[0], np.cumsum(counts)])).sums((np.diff(a_first) == 0).astype(np.int64)) > 0
+        order = order[~np.repeat(lost, counts)]
+        return Texts(parts, order, np.concatenate([[0], np.cumsum(np.where(lost, 0, counts))]).astype(np.int64))
+
+
+def _blocks(reader: Reader, texts: pa.Array) -> Iterator[tuple[int, Texts]]:
+    """Reads a column of texts in blocks of bounded size; each comes with its first row."""
+    block: list[str] = []
+    row = size = 0
+    for i, text in enumerate(texts):
+        block.append(text.as_py() or "")
+        size += len(block[-1])
+        if size >= BLOCK_CHARS or i == len(texts) - 1:
+            yield row, reader.read(block)
+            block, row, size = [], i + 1, 0
 
 
 def _pair(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -202,32 +228,33 @@ def _pair(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return (b.astype(np.int64) << 32) + a
 
 
-def _per_text(values: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """Sums of ``values`` over the ranges between the places in ``first``."""
-    sums = np.concatenate([[0], np.cumsum(values)])
-    return sums[first[1:]] - sums[first[:-1]]
-
-
-def count_pairs(tokens: DataFrame, definitions: Tokenizers, shared_groups: bool = False) -> DataFrame:
+def count_pairs(docs: DataFrame, definitions: Tokenizers, text_column: str = "text", shared_groups: bool = False) -> DataFrame:
     """``(pair, links, best)``: how many links of the corpus hold each id pair, and whether its ``b`` id has none with more.
 
-    ``tokens`` comes from :func:`tokenize`; ``pair`` is the ``b`` id times 2**32 plus the ``a`` id. Links are all
-    overlapping occurrences, or with ``shared_groups`` all pairs of occurrences that lie in one group.
+    ``pair`` is the ``b`` id times 2**32 plus the ``a`` id. Links are all overlapping occurrences, or with
+    ``shared_groups`` all pairs of occurrences that lie in one group.
     """
-    sizes = tokens.sparkSession.sparkContext.broadcast(_token_sizes(definitions))
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(definitions))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reader = Reader(Tokenizers(*shared.value))
         for batch in batches:
-            for _, texts in _blocks(batch, *sizes.value):
-                a, b, _ = texts.shared_groups() if shared_groups else texts.overlaps()
-                pairs, links = np.unique(_pair(texts.a[a], texts.b[b]), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(links)], ["pair", "links"])
-
-    counts = tokens.select("a", "b").mapInArrow(scan, "pair long, links long").groupBy("pair").agg(F.sum("links").alias("links"))
-    counts = materialize(counts, f"{run_dir(tokens.sparkSession, 'alignment')}/pairs")
+            for _, (parts, order, _) in _blocks(reader, batch.column(0)):
+                a, b, _ = parts.shared_groups() if shared_groups else parts.overlaps()
+                met = np.bincount(order, minlength=len(parts.a_first))[np.searchsorted(parts.a_first, a, side="right") - 1]
+                pairs, place = np.unique(_pair(parts.a[a], parts.b[b]), return_inverse=True)
+                links = np.zeros(len(pairs), np.int64)
+                np.add.at(links, place, met)
+                found = links > 0
+                yield pa.RecordBatch.from_arrays([pa.array(pairs[found]), pa.array(links[found])], ["pair", "links"])
+
+    counts = docs.select(text_column).mapInArrow(scan, "pair long, links long").groupBy("pair").agg(F.sum("links").alias("links"))
+    folder = run_dir(docs.sparkSession, "alignment")
+    counts = materialize(counts, f"{folder}/pairs")
     b = F.shiftright("pair", 32).alias("b")
     highest = counts.groupBy(b).agg(F.max("links").alias("highest"))
-    return counts.select("*", b).join(highest, "b").select("pair", "links", (F.col("links") == F.col("highest")).alias("best"))
+    best = counts.select("*", b).join(highest, "b").select("pair", "links", (F.col("links") == F.col("highest")).alias("best"))
+    return materialize(best, f"{folder}/counts")
 
 
 def _frequent(counts: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -237,52 +264,6 @@ def _frequent(counts: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return tuple(rows[name].to_numpy() for name in ("pair", "links", "best"))
 
 
-def link_strength(tokens: DataFrame, definitions: Tokenizers) -> DataFrame:
-    """``(row, n_best, count_sum)`` per text: how well its links agree with those of the whole corpus.
-
-    A link's count is the number of links in the corpus with the same two ids. ``count_sum`` adds it up over the text's
-    links, and ``n_best`` tells for how many of them no other partner of their ``b`` id has a higher one.
-    """
-    spark = tokens.sparkSession
-    folder = run_dir(spark, "alignment")
-    counts = materialize(count_pairs(tokens, definitions), f"{folder}/counts")
-    shared = spark.sparkContext.broadcast((_token_sizes(definitions), _frequent(counts)))
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sizes, (frequent, links, best) = shared.value
-        for batch in batches:
-            for row, texts in _blocks(batch, *sizes):
-                a, b, _ = texts.overlaps()
-                pairs = _pair(texts.a[a], texts.b[b])
-                first = np.searchsorted(a, texts.a_first)
-                at = np.minimum(np.searchsorted(frequent, pairs), max(len(frequent) - 1, 0))
-                known = frequent[at] == pairs if len(frequent) else np.zeros(len(pairs), bool)
-                at = at[known]
-                summed = []
-                for values in (best, links):
-                    of_link = np.zeros(len(pairs), np.int64)
-                    of_link[known] = values[at]
-                    summed.append(pa.array(_per_text(of_link, first)))
-                rare = np.concatenate([[0], np.cumsum(~known)])[first].astype(np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("row").slice(row, len(first) - 1), *summed,
-                     pa.ListArray.from_arrays(pa.array(rare), pa.array(pairs[~known]))],
-                    ["row", "n_best", "count_sum", "rare"],
-                )
-
-    schema = "row long, n_best long, count_sum long, rare array<long>"
-    partial = materialize(tokens.select("row", "a", "b").mapInArrow(scan, schema), f"{folder}/partial")
-    rare = (
-        partial.select("row", F.explode("rare").alias("pair")).join(counts, "pair")
-        .groupBy("row").agg(F.count_if("best").alias("rare_best"), F.sum("links").alias("rare_links"))
-    )
-    return partial.join(rare, "row", "left").select(
-        "row",
-        (F.col("n_best") + F.coalesce("rare_best", F.lit(0))).alias("n_best"),
-        (F.col("count_sum") + F.coalesce("rare_links", F.lit(0))).alias("count_sum"),
-    )
-
-
 def _written(ids: np.ndarray, marks: np.ndarray) -> tuple[bytes, np.ndarray]:
     """Decimal ids, each followed by its mark, and where each of them starts."""
     width = len(str(int(ids.max(initial=0))))
@@ -294,50 +275,84 @@ def _written(ids: np.ndarray, marks: np.ndarray) -> tuple[bytes, np.ndarray]:
     return cells[shown].tobytes(), np.concatenate([[0], np.cumsum(shown.sum(axis=1))])
 
 
-def align(tokens: DataFrame, definitions: Tokenizers) -> DataFrame:
-    """``(row, id, n_a, n_b, n_groups, n_links, groups)`` per text: its tokens, groups and overlapping pairs.
+def _written_groups(parts: Aligned) -> tuple[list[bytes], np.ndarray]:
+    """For each part its groups as text, and their number."""
+    of_a, of_b = parts.groups()
+    # Tokens of a group stand together, first those of a, then those of b.
+    ids = np.zeros(len(parts.a) + len(parts.b), np.int64)
+    marks = np.full(len(ids), ord(","), np.uint8)
+    for own, tokens, before, mark in ((of_a, parts.a, of_b.starts[:-1], "|"), (of_b, parts.b, of_a.starts[1:], ";")):
+        place = own.columns + np.repeat(before, np.diff(own.starts))
+        ids[place] = tokens
+        marks[place[own.starts[1:] - 1]] = ord(mark)
+    written, starts = _written(ids, marks)
+    bounds = starts[parts.a_first + parts.b_first].tolist()
+    texts = [written[i : max(i, j - 1)] for i, j in zip(bounds[:-1], bounds[1:], strict=True)]
+    return texts, np.diff(np.searchsorted(of_a.starts[1:], parts.a_first, side="right"))
+
 
-    ``groups`` lists the ids of each group as ``a1,a2|b1``, in order, parted by semicolons. Texts without tokens have
-    zeros and an empty string.
+COUNTED = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
+
+
+def align(docs: DataFrame, definitions: Tokenizers, counts: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """``(id, n_a, n_b, n_groups, n_links, n_best, count_sum, groups, rare)`` per row: a text's tokens, groups and links.
+
+    ``groups`` lists the ids of each group as ``a1,a2|b1``, in order, parted by semicolons. A link's count is that of its id
+    pair in ``counts``, which comes from :func:`count_pairs`. ``count_sum`` adds up the counts of the text's links, and
+    ``n_best`` tells for how many of them no other partner of their ``b`` id has a higher one. Both leave out the links
+    whose pairs stand in ``rare``; :func:`with_rare_links` adds these.
+
+    Null and empty texts, and texts that one of the tokenizers does not give back byte for byte, such as those it
+    normalizes, have no tokens: zeros and an empty ``groups``. Repeated rows each give a row, null ids are kept, other
+    columns are ignored.
     """
-    sizes = tokens.sparkSession.sparkContext.broadcast(_token_sizes(definitions))
-    id_column = tokens.columns[1]
-    names = ["row", id_column, "n_a", "n_b", "n_groups", "n_links", "groups"]
+    shared = docs.sparkSession.sparkContext.broadcast((tuple(definitions), _frequent(counts)))
+    names = [id_column, *COUNTED, "groups", "rare"]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        definitions, (frequent, links, best) = shared.value
+        reader = Reader(Tokenizers(*definitions))
         for batch in batches:
-            for row, texts in _blocks(batch, *sizes.value):
-                n = len(texts.a_first) - 1
-                a, _, _ = texts.overlaps()
-                of_a, of_b = texts.groups()
-                # Tokens of a group stand together, first those of a, then those of b.
-                places = []
-                for own, other in ((of_a, of_b.starts[:-1]), (of_b, of_a.starts[1:])):
-                    places.append(own.columns + np.repeat(other, np.diff(own.starts)))
-                ids = np.zeros(len(texts.a) + len(texts.b), np.int64)
-                marks = np.full(len(ids), ord(","), np.uint8)
-                for place, tokens_of, own, mark in ((places[0], texts.a, of_a, "|"), (places[1], texts.b, of_b, ";")):
-                    ids[place] = tokens_of
-                    marks[place[own.starts[1:] - 1]] = ord(mark)
-                written, starts = _written(ids, marks)
-                bounds = starts[texts.a_first + texts.b_first].tolist()
-                groups = [written[i : max(i, j - 1)] for i, j in zip(bounds[:-1], bounds[1:], strict=True)]
-                columns = [
-                    np.diff(texts.a_first),
-                    np.diff(texts.b_first),
-                    np.diff(np.searchsorted(of_a.starts[1:], texts.a_first, side="right")),
-                    np.diff(np.searchsorted(a, texts.a_first)),
-                ]
+            for row, texts in _blocks(reader, batch.column(1)):
+                parts, order, first = texts
+                a, b, _ = parts.overlaps()
+                pairs = _pair(parts.a[a], parts.b[b])
+                link_first = np.searchsorted(a, parts.a_first)
+                at = np.searchsorted(frequent, pairs)
+                known = np.append(frequent, -1)[at] == pairs
+                written, n_groups = _written_groups(parts)
+                figures = [np.diff(parts.a_first), np.diff(parts.b_first), n_groups, np.diff(link_first)]
+                for values in (best, links):
+                    of_link = np.zeros(len(pairs) + 1, np.int64)
+                    of_link[:-1][known] = values[at[known]]
+                    sums = np.concatenate([[0], np.cumsum(of_link)])
+                    figures.append(sums[link_first[1:]] - sums[link_first[:-1]])
+                rare_first = np.concatenate([[0], np.cumsum(~known)])[link_first]
+                rare = pairs[~known][_ranges(rare_first[order], np.diff(rare_first)[order])]
+                ends = np.concatenate([[0], np.cumsum(texts.sums(np.diff(rare_first)))]).astype(np.int32)
+                groups = [b";".join(map(written.__getitem__, order[i:j].tolist())) for i, j in zip(first[:-1], first[1:], strict=True)]
                 yield pa.RecordBatch.from_arrays(
-                    [*(c.slice(row, n) for c in batch.columns[:2]), *map(pa.array, columns), pa.array(groups, pa.binary()).cast(pa.string())],
+                    [batch.column(0).slice(row, len(groups)), *(pa.array(texts.sums(f)) for f in figures),
+                     pa.array(groups, pa.binary()).cast(pa.string()), pa.ListArray.from_arrays(pa.array(ends), pa.array(rare))],
                     names,
                 )
 
-    counts = [F.lit(0).cast("long").alias(name) for name in names[2:6]]
-    schema = tokens.select("row", id_column, *counts, F.lit("").alias("groups")).schema
-    return tokens.select("row", id_column, "a", "b").mapInArrow(scan, schema)
+    added = [*(F.lit(0).cast("long").alias(name) for name in COUNTED), F.lit("").alias("groups"), F.array().cast("array<long>").alias("rare")]
+    schema = docs.select(id_column, *added).schema
+    return docs.select(F.col(id_column), F.col(text_column).alias("groups")).mapInArrow(scan, schema)
 
 
-def stored_tokens(spark: SparkSession, docs: DataFrame, definitions: Tokenizers, **columns: str) -> DataFrame:
-    """:func:`tokenize`, computed once and kept in shared storage for the scans that follow."""
-    return materialize(tokenize(docs, definitions, **columns), f"{run_dir(spark, 'alignment')}/tokens")
+def with_rare_links(aligned: DataFrame, counts: DataFrame) -> DataFrame:
+    """``aligned`` with the links of rare pairs added to ``n_best`` and ``count_sum``, without the column ``rare``.
+
+    The rows are stored on the way; leave out or shorten ``groups`` before if it is not needed as it is.
+    """
+    stored = materialize(
+        aligned.withColumn("_row", F.monotonically_increasing_id()), f"{run_dir(aligned.sparkSession, 'alignment')}/aligned"
+    )
+    rare = (
+        stored.select("_row", F.explode("rare").alias("pair")).join(counts, "pair")
+        .groupBy("_row").agg(F.count_if("best").alias("_best"), F.sum("links").alias("_links"))
+    )
+    more = {"n_best": F.col("n_best") + F.coalesce("_best", F.lit(0)), "count_sum": F.col("count_sum") + F.coalesce("_links", F.lit(0))}
+    return stored.join(rare, "_row", "left").withColumns(more).select([c for c in aligned.columns if c != "rare"])

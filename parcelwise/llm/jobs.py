@@ -123,12 +123,11 @@ def token_alignments(spark: SparkSession, folder: str, byte_level: str | None =
     """
     paths = [given or os.path.join(os.environ["TOKENIZER_DIR"], name) for given, name in ((byte_level, BYTE_LEVEL), (pieces, PIECES))]
     definitions = alignment.read_tokenizers(*paths)
-    tokens = alignment.stored_tokens(spark, read_table(spark, folder, "documents"), definitions)
-    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
-    aligned = alignment.align(tokens, definitions).select("row", "doc_id", "n_a", "n_b", "n_groups", "n_links", digest)
-    return aligned.join(alignment.link_strength(tokens, definitions), "row").select(
-        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
-    )
+    docs = read_table(spark, folder, "documents")
+    counts = alignment.count_pairs(docs, definitions)
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    aligned = alignment.align(docs, definitions, counts).withColumn("groups_sha256", digest).drop("groups")
+    return alignment.with_rare_links(aligned, counts).select("doc_id", *alignment.COUNTED, "groups_sha256")
 
 
 def periodic_runs(docs: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ TEXTS = [
     "The parcel on Oak Street was split, and the parcel on Elm Street was not.", "The parcel on Oak Street", None, "", " ",
     "  two  blanks\n\nand lines\t", "<|endoftext|> <s> </s> <unk> <0x41>", "a\x00b", "▁marked▁", "ﬁne ①", "Zoë 東京 🏠🏡 naïve",
     "x" * 300, "1234567890 " * 20, "The parcel on Oak Street",
+    "end.\n New line \u00a0 \u00a0 wide\u2003 gap\u0085 next \x1c sep  ", "don't 's 've\n\n 're",
 ]
 
 
@@ -56,10 +57,9 @@ def by_hand(definitions):
 
 
 def test_alignment_equals_that_of_single_tokens(spark, definitions):
-    docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(TEXTS)], "doc_id int, text string, row int")
-    tokens = alignment.stored_tokens(spark, docs, definitions)
-    aligned = {r.doc_id: r for r in alignment.align(tokens, definitions).collect()}
-    strength = {r.row: r for r in alignment.link_strength(tokens, definitions).collect()}
+    docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(TEXTS)], "doc_id int, text string, n_a int")
+    counted = alignment.count_pairs(docs, definitions)
+    aligned = {r.doc_id: r for r in alignment.with_rare_links(alignment.align(docs, definitions, counted), counted).collect()}
     expected = by_hand(definitions)
     assert not expected[8][0] and expected[6][0] and expected[7][0]
     links = [[(i, j) for i, s, e in a for j, t, f in b if s < f and t < e] for a, b in expected]
@@ -77,24 +77,25 @@ def test_alignment_equals_that_of_single_tokens(spark, definitions):
         assert (row.n_a, row.n_b, row.n_groups, row.n_links) == (len(a), len(b), len(groups), len(links[i]))
         assert row.groups == ";".join(groups)
         best = sum(counts[pair] == highest[pair[1]] for pair in links[i])
-        assert (strength[row.row].n_best, strength[row.row].count_sum) == (best, sum(counts[pair] for pair in links[i]))
+        assert (row.n_best, row.count_sum) == (best, sum(counts[pair] for pair in links[i]))
 
 
 def test_rare_pairs_are_counted_like_frequent_ones(spark, definitions, monkeypatch):
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(TEXTS)], "doc_id int, text string")
-    tokens = alignment.stored_tokens(spark, docs, definitions)
-    usual = sorted(alignment.link_strength(tokens, definitions).collect())
+    counts = alignment.count_pairs(docs, definitions)
+    usual = sorted(alignment.with_rare_links(alignment.align(docs, definitions, counts), counts).collect())
     for most in (0, 30):
         monkeypatch.setattr(alignment, "FREQUENT_PAIRS", most)
-        assert sorted(alignment.link_strength(tokens, definitions).collect()) == usual
+        aligned = alignment.align(docs, definitions, counts)
+        assert aligned.filter("size(rare) > 0").count() > 5
+        assert sorted(alignment.with_rare_links(aligned, counts).collect()) == usual
 
 
 def test_pairs_that_share_a_group(spark, definitions):
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(TEXTS)], "doc_id int, text string")
-    tokens = alignment.stored_tokens(spark, docs, definitions)
-    counted = {r.pair: r.links for r in alignment.count_pairs(tokens, definitions, shared_groups=True).collect()}
+    counted = {r.pair: r.links for r in alignment.count_pairs(docs, definitions, shared_groups=True).collect()}
     expected = Counter()
-    for row in alignment.align(tokens, definitions).collect():
+    for row in alignment.align(docs, definitions, alignment.count_pairs(docs, definitions)).collect():
         for group in filter(None, row.groups.split(";")):
             a, b = (side.split(",") for side in group.split("|"))
             expected.update((int(j) << 32) + int(i) for i in a for j in b)
@@ -103,5 +104,5 @@ def test_pairs_that_share_a_group(spark, definitions):
 
 def test_empty_table(spark, definitions):
     docs = spark.createDataFrame([], "doc_id long, text string")
-    tokens = alignment.stored_tokens(spark, docs, definitions)
-    assert alignment.align(tokens, definitions).collect() == alignment.link_strength(tokens, definitions).collect() == []
+    counts = alignment.count_pairs(docs, definitions)
+    assert counts.collect() == alignment.with_rare_links(alignment.align(docs, definitions, counts), counts).collect() == []

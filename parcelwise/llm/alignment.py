@@ -13,24 +13,24 @@ bounded number, are broadcast with their counts; all others meet their counts in
 
 from __future__ import annotations
 
+import json
 import re
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import chain, count
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
-import tokenizers
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..context import materialize, run_dir
 
 #: Characters of text aligned at a time, unless one text has more.
-BLOCK_CHARS = 1 << 21
+BLOCK_CHARS = 1 << 20
 #: Parts of texts whose tokens a task remembers.
 REMEMBERED = 200_000
 #: A pair is frequent if it has at least this share of all links, so no more than this many pairs can be.
@@ -41,17 +41,15 @@ LEAD = " "
 PARTS = re.compile(r"\s*\S+(?:[^\S ]\s*\S+)*(?:\s+\Z)?|\s+")
 
 
-class Tokenizers(NamedTuple):
-    """Definitions of the byte-level (``a``) and the piece tokenizer (``b``), as read from their files."""
+#: How byte-level texts are split before merging: the public pattern of the 50,257-token vocabulary.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-    a: str
-    b: bytes
 
+class Tokenizers(NamedTuple):
+    """The byte-level tokenizer's ids by bytes (``a``), and the model of the piece tokenizer (``b``)."""
 
-def read_tokenizers(byte_level: str, pieces: str) -> Tokenizers:
-    """Reads the JSON file of a byte-level BPE and the model file of a piece BPE. Only the session's own process does so."""
-    with open(byte_level, encoding="utf-8") as a, open(pieces, "rb") as b:
-        return Tokenizers(a.read(), b.read())
+    a: dict[bytes, int]
+    b: bytes
 
 
 def _byte_of_character() -> dict[str, int]:
@@ -61,27 +59,17 @@ def _byte_of_character() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
-@lru_cache(maxsize=1)
-def _byte_level(definition: str) -> tuple[tokenizers.Tokenizer, list[bytes]]:
-    """The tokenizer and the bytes of each id. Special tokens inside texts are ordinary text."""
-    tokenizer = tokenizers.Tokenizer.from_str(definition)
-    tokenizer.encode_special_tokens = True
-    byte_of = _byte_of_character()
-    token_bytes = [b""] * tokenizer.get_vocab_size()
-    for token, number in tokenizer.get_vocab().items():
-        token_bytes[number] = bytes(byte_of[c] for c in token) if all(c in byte_of for c in token) else token.encode()
-    return tokenizer, token_bytes
-
+def read_tokenizers(byte_level: str, pieces: str) -> Tokenizers:
+    """Reads the JSON file of a byte-level BPE and the model file of a piece BPE. Only the session's own process does so.
 
-@lru_cache(maxsize=1)
-def _pieces(model: bytes) -> tuple[sentencepiece.SentencePieceProcessor, list[bytes]]:
-    """The tokenizer and the bytes of each id."""
-    tokenizer = sentencepiece.SentencePieceProcessor(model_proto=model)
-    pieces = [tokenizer.id_to_piece(i) for i in range(tokenizer.get_piece_size())]
-    return tokenizer, [
-        bytes([int(piece[1:-1], 16)]) if tokenizer.is_byte(i) else piece.replace("▁", " ").encode()
-        for i, piece in enumerate(pieces)
-    ]
+    Special tokens are left out, so their strings inside texts are ordinary text.
+    """
+    with open(byte_level, encoding="utf-8") as a, open(pieces, "rb") as b:
+        definition, model = json.load(a), b.read()
+    special = {token["content"] for token in definition["added_tokens"]}
+    byte_of = _byte_of_character()
+    vocabulary = definition["model"]["vocab"].items()
+    return Tokenizers({bytes(map(byte_of.__getitem__, token)): n for token, n in vocabulary if token not in special}, model)
 
 
 class Rows(NamedTuple):
@@ -97,10 +85,10 @@ class Rows(NamedTuple):
         return cls(starts, np.arange(starts[-1]))
 
     def transposed(self, width: int) -> Rows:
-        order = np.argsort(self.columns, kind="stable")
+        """Columns as rows. Those of intervals already stand in order, so nothing has to be sorted."""
         rows = np.repeat(np.arange(len(self.starts) - 1), np.diff(self.starts))
         counts = np.bincount(self.columns, minlength=width)
-        return Rows(np.concatenate([[0], np.cumsum(counts)]), rows[order])
+        return Rows(np.concatenate([[0], np.cumsum(counts)]), rows)
 
 
 def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -174,16 +162,25 @@ class Reader:
     """Cuts texts into parts and tokenizes those it has not met lately."""
 
     def __init__(self, definitions: Tokenizers) -> None:
-        (self.byte_level, self.bytes_a), (self.pieces, self.bytes_b) = _byte_level(definitions.a), _pieces(definitions.b)
-        self.size_a, self.size_b = (np.array([len(t) for t in of]) for of in (self.bytes_a, self.bytes_b))
+        # Byte-level tokens are numbered in the order of their merges, so ids serve as ranks.
+        self.byte_level = tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=definitions.a, special_tokens={})
+        self.pieces = sentencepiece.SentencePieceProcessor(model_proto=definitions.b)
+        self.bytes_a = [b""] * (max(definitions.a.values()) + 1)
+        for token, number in definitions.a.items():
+            self.bytes_a[number] = token
+        self.bytes_b = [
+            bytes([int(piece[1:-1], 16)]) if self.pieces.is_byte(i) else piece.replace("▁", " ").encode()
+            for i, piece in enumerate(map(self.pieces.id_to_piece, range(self.pieces.get_piece_size())))
+        ]
+        self.sizes = [np.array([len(t) for t in of]) for of in (self.bytes_a, self.bytes_b)]
         self.known: dict[str, tuple[list[int], list[int]]] = {}
 
-    def tokens(self, part: str) -> tuple[list[int], list[int]]:
-        """The ids of a part by both tokenizers; none if one of them does not give it back byte for byte."""
-        a = self.byte_level.encode(part, add_special_tokens=False).ids
-        b = self.pieces.encode(part.removeprefix(LEAD))
-        whole = all(b"".join(map(of.__getitem__, ids)) == part.encode() for of, ids in ((self.bytes_a, a), (self.bytes_b, b)))
-        return (a, b) if whole else ([], [])
+    def tokens(self, parts: list[str]) -> Iterator[tuple[list[int], list[int]]]:
+        """The ids of each part by both tokenizers; none if one of them does not give it back byte for byte."""
+        pieces = self.pieces.encode([part.removeprefix(LEAD) for part in parts], num_threads=1)
+        for part, a, b in zip(parts, map(self.byte_level.encode_ordinary, parts), pieces, strict=True):
+            # Byte-level tokens always give the text back.
+            yield (a, b) if b"".join(map(self.bytes_b.__getitem__, b)) == part.encode() else ([], [])
 
     def read(self, texts: list[str]) -> Texts:
         """Texts that one of the tokenizers does not give back have no parts, like empty ones."""
@@ -193,16 +190,13 @@ class Reader:
         order = np.fromiter(map(numbers.__getitem__, chain.from_iterable(cut)), np.int64, counts.sum())
         if len(self.known) > REMEMBERED:
             self.known = {}
-        ids = []
-        for part in numbers:
-            found = self.known.get(part)
-            if found is None:
-                found = self.known[part] = self.tokens(part)
-            ids.append(found)
+        new = [part for part in numbers if part not in self.known]
+        self.known.update(zip(new, self.tokens(new), strict=True))
+        ids = zip(*map(self.known.__getitem__, numbers), strict=True) if numbers else ([], [])
         columns = []
-        for side, sizes in ((0, self.size_a), (1, self.size_b)):
-            first = np.concatenate([[0], np.cumsum([len(of_part[side]) for of_part in ids])]).astype(np.int64)
-            tokens = np.fromiter(chain.from_iterable(of_part[side] for of_part in ids), np.int64, first[-1])
+        for of_part, sizes in zip(ids, self.sizes, strict=True):
+            first = np.concatenate([[0], np.cumsum(np.fromiter(map(len, of_part), np.int64, len(of_part)))])
+            tokens = np.fromiter(chain.from_iterable(of_part), np.int64, first[-1])
             columns.append((tokens, first, np.cumsum(sizes[tokens])))
         (a, a_first, a_ends), (b, b_first, b_ends) = columns
         parts = Aligned(a, b, a_first, b_first, a_ends, b_ends)
@@ -264,30 +258,19 @@ def _frequent(counts: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return tuple(rows[name].to_numpy() for name in ("pair", "links", "best"))
 
 
-def _written(ids: np.ndarray, marks: np.ndarray) -> tuple[bytes, np.ndarray]:
-    """Decimal ids, each followed by its mark, and where each of them starts."""
-    width = len(str(int(ids.max(initial=0))))
-    digits = ids[:, None] // 10 ** np.arange(width - 1, -1, -1) % 10
-    shown = ids[:, None] >= 10 ** np.arange(width - 1, -1, -1)
-    shown[:, -1] = True
-    cells = np.column_stack([digits + ord("0"), marks]).astype(np.uint8)
-    shown = np.column_stack([shown, np.ones(len(ids), bool)])
-    return cells[shown].tobytes(), np.concatenate([[0], np.cumsum(shown.sum(axis=1))])
-
-
-def _written_groups(parts: Aligned) -> tuple[list[bytes], np.ndarray]:
+def _written_groups(parts: Aligned) -> tuple[list[str], np.ndarray]:
     """For each part its groups as text, and their number."""
     of_a, of_b = parts.groups()
     # Tokens of a group stand together, first those of a, then those of b.
-    ids = np.zeros(len(parts.a) + len(parts.b), np.int64)
-    marks = np.full(len(ids), ord(","), np.uint8)
+    written = np.empty(len(parts.a) + len(parts.b), object)
     for own, tokens, before, mark in ((of_a, parts.a, of_b.starts[:-1], "|"), (of_b, parts.b, of_a.starts[1:], ";")):
-        place = own.columns + np.repeat(before, np.diff(own.starts))
-        ids[place] = tokens
-        marks[place[own.starts[1:] - 1]] = ord(mark)
-    written, starts = _written(ids, marks)
-    bounds = starts[parts.a_first + parts.b_first].tolist()
-    texts = [written[i : max(i, j - 1)] for i, j in zip(bounds[:-1], bounds[1:], strict=True)]
+        texts = np.array(list(map(str, tokens.tolist())), object)
+        last = np.zeros(len(tokens), bool)
+        last[own.starts[1:] - 1] = True
+        written[own.columns + np.repeat(before, np.diff(own.starts))] = texts + np.where(last, mark, ",").astype(object)
+    bounds = (parts.a_first + parts.b_first).tolist()
+    written = written.tolist()
+    texts = ["".join(written[i:j])[:-1] for i, j in zip(bounds[:-1], bounds[1:], strict=True)]
     return texts, np.diff(np.searchsorted(of_a.starts[1:], parts.a_first, side="right"))
 
 
@@ -330,10 +313,10 @@ def align(docs: DataFrame, definitions: Tokenizers, counts: DataFrame, id_column
                 rare_first = np.concatenate([[0], np.cumsum(~known)])[link_first]
                 rare = pairs[~known][_ranges(rare_first[order], np.diff(rare_first)[order])]
                 ends = np.concatenate([[0], np.cumsum(texts.sums(np.diff(rare_first)))]).astype(np.int32)
-                groups = [b";".join(map(written.__getitem__, order[i:j].tolist())) for i, j in zip(first[:-1], first[1:], strict=True)]
+                groups = [";".join(map(written.__getitem__, order[i:j].tolist())) for i, j in zip(first[:-1], first[1:], strict=True)]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(row, len(groups)), *(pa.array(texts.sums(f)) for f in figures),
-                     pa.array(groups, pa.binary()).cast(pa.string()), pa.ListArray.from_arrays(pa.array(ends), pa.array(rare))],
+                     pa.array(groups, pa.string()), pa.ListArray.from_arrays(pa.array(ends), pa.array(rare))],
                     names,
                 )
 

@@ -34,7 +34,8 @@ def spans(tokens):
 
 
 def by_hand(definitions):
-    a_of, b_of = tokenizers.Tokenizer.from_str(definitions.a), sentencepiece.SentencePieceProcessor(model_proto=definitions.b)
+    a_of = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    b_of = sentencepiece.SentencePieceProcessor(model_proto=definitions.b)
     a_of.encode_special_tokens = True
     decoder = tokenizers.decoders.ByteLevel()
     out = []

@@ -1,8 +1,8 @@
 """Map-layer jobs: measure, place, convert, audit and dissolve whole layers.
 
 Per-feature work is a column expression (see :mod:`parcelwise.functions.geometry`).
-Dissolving is the only step that needs several features at once; it is a
-grouping with a column-expression fast path for keys holding one distinct shape.
+Dissolving, the only step that needs several features at once, is in
+:mod:`parcelwise.operators.dissolve`.
 """
 
 from __future__ import annotations
@@ -10,11 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..context import checkpointed
 from ..functions import geometry as G
-from .components import min_label_components
+from .dissolve import dissolve
 from .locate import parent_id
-from .overlay import union_group, union_tile_group
 
 # Map layers, their key column and the coordinate system they arrive in.
 LAYER_KEYS = {
@@ -86,102 +84,6 @@ def audit_layers(layers: dict[str, DataFrame]) -> DataFrame:
     return counts.join(srids, "layer")
 
 
-# ------------------------------------------------------------------------- dissolve
-
-
-# Keys with more distinct parts than this are split over a grid of tiles instead of
-# being measured in one call; both ways give the same area and piece count.
-HOT_KEY_PARTS = 2000
-# Aimed-for number of parts per tile when a key is split.
-PARTS_PER_TILE = 250
-# Parts are given to every tile their box comes within this distance (feet) of.
-TILE_MARGIN = 1e-3
-
-
-def dissolve(layer: DataFrame, key: str, hot_key_parts: int = HOT_KEY_PARTS, parts_per_tile: int = PARTS_PER_TILE) -> DataFrame:
-    """Per key: the area of the union of its shapes (``union_area``) and the union's connected ``pieces``.
-
-    Parts are exploded and de-duplicated per key first. Keys left with one part
-    are measured by column expressions, keys with up to ``hot_key_parts`` parts
-    by one overlay call each, and larger keys tile by tile (:func:`dissolve_tiled`),
-    so no single task ever holds a key however many parts it has.
-    """
-    parts = (
-        layer.filter(F.col(key).isNotNull() & F.col("geometry").isNotNull())
-        .select(key, F.explode("geometry").alias("part"))
-        .distinct()
-    )
-    counted = parts.groupBy(key).agg(F.count(F.lit(1)).alias("_parts"), F.first("part").alias("_one"))
-    single = counted.filter(F.col("_parts") == 1).select(
-        key, G.area(F.array(F.col("_one"))).alias("union_area"), F.lit(1).alias("pieces")
-    )
-    multi_keys = counted.filter((F.col("_parts") > 1) & (F.col("_parts") <= hot_key_parts)).select(key)
-    hot_keys = counted.filter(F.col("_parts") > hot_key_parts).select(key, "_parts")
-    multi = parts.join(multi_keys, key, "left_semi").select(key, *_ring_lists("part"))
-    key_type = layer.schema[key].dataType.simpleString()
-    unioned = multi.groupBy(key).applyInPandas(
-        union_group(key), schema=f"{key} {key_type}, union_area double, pieces int"
-    )
-    out = single.unionByName(unioned)
-    # One small job decides whether any key needs tiling; usually none does.
-    if hot_keys.limit(1).count() > 0:
-        out = out.unionByName(dissolve_tiled(parts.join(hot_keys, key), key, key_type, parts_per_tile))
-    return out
-
-
-def _ring_lists(part: str):
-    return (
-        F.transform(part, lambda r: F.transform(r, lambda v: v.x)).alias("xs"),
-        F.transform(part, lambda r: F.transform(r, lambda v: v.y)).alias("ys"),
-    )
-
-
-def dissolve_tiled(parts: DataFrame, key: str, key_type: str, parts_per_tile: int = PARTS_PER_TILE) -> DataFrame:
-    """Union area and pieces of keys with many parts, computed tile by tile.
-
-    ``parts`` holds ``(key, part, _parts)``: distinct parts and the key's part
-    count. Each key gets its own square grid, sized so a tile holds about
-    ``parts_per_tile`` parts, and every part goes to each tile its box reaches.
-    Tiles are measured independently (:func:`union_tile_share`); their area
-    shares add up to the union's area, and the part links they report are joined
-    into pieces by :func:`min_label_components`.
-    """
-    bb = G.bbox(F.array(F.col("part")))
-    p = parts.select(key, "part", "_parts", bb.alias("_bb"), F.xxhash64("part").alias("_id"))
-    stats = p.groupBy(key).agg(
-        F.min("_bb.xmin").alias("_ox"),
-        F.min("_bb.ymin").alias("_oy"),
-        F.max("_bb.xmax").alias("_xmax"),
-        F.max("_bb.ymax").alias("_ymax"),
-        F.first("_parts").alias("_n"),
-    )
-    per_side = F.ceil(F.sqrt(F.col("_n") / F.lit(float(parts_per_tile))))
-    extent = F.greatest(F.col("_xmax") - F.col("_ox"), F.col("_ymax") - F.col("_oy"))
-    side = F.when(extent > 0, extent / per_side).otherwise(F.lit(1.0))
-    stats = stats.select(key, "_ox", "_oy", side.alias("_side"))
-    p = p.join(stats, key)
-    lo_x = F.floor((F.col("_bb.xmin") - TILE_MARGIN - F.col("_ox")) / F.col("_side"))
-    hi_x = F.floor((F.col("_bb.xmax") + TILE_MARGIN - F.col("_ox")) / F.col("_side"))
-    lo_y = F.floor((F.col("_bb.ymin") - TILE_MARGIN - F.col("_oy")) / F.col("_side"))
-    hi_y = F.floor((F.col("_bb.ymax") + TILE_MARGIN - F.col("_oy")) / F.col("_side"))
-    tiles = F.flatten(
-        F.transform(F.sequence(lo_x, hi_x), lambda tx: F.transform(F.sequence(lo_y, hi_y), lambda ty: F.struct(tx.alias("tx"), ty.alias("ty"))))
-    )
-    tiled = p.withColumn("_t", F.explode(tiles)).select(
-        key, F.col("_t.tx").alias("_tx"), F.col("_t.ty").alias("_ty"), "_side", "_ox", "_oy", "_id", *_ring_lists("part")
-    )
-    shares = checkpointed(
-        tiled.groupBy(key, "_tx", "_ty").applyInPandas(
-            union_tile_group(key), schema=f"{key} {key_type}, area double, part long, linked long"
-        )
-    )
-    area = shares.filter(F.col("part").isNull()).groupBy(key).agg(F.sum("area").alias("union_area"))
-    links = shares.filter(F.col("part").isNotNull()).select(key, F.col("part").alias("src"), F.col("linked").alias("dst"))
-    labels = min_label_components(links, [key])
-    pieces = labels.groupBy(key).agg(F.count_distinct("label").cast("int").alias("pieces"))
-    return area.join(pieces, key, "left").select(key, "union_area", F.coalesce("pieces", F.lit(0)).alias("pieces"))
-
-
 def condo_projects(footprints: DataFrame) -> DataFrame:
     """Condo footprints in working coordinates, named and shaped: ``(name, geometry)``."""
     fp = to_working_srid(footprints).filter(F.col("name").isNotNull() & F.col("geometry").isNotNull())
@@ -216,6 +118,22 @@ def dissolve_parent_parcels(parcels: DataFrame, digits: int = 4) -> DataFrame:
     )
 
 
+def dissolved_layers(footprints: DataFrame, parcels: DataFrame, digits: int = 4) -> dict[str, DataFrame]:
+    """The condo projects and the parent parcels, each as ``(feature, srid, acres, geometry)`` with one shape per feature."""
+    found = {}
+    for name, members, key in (
+        ("condo_projects", condo_projects(footprints), "name"),
+        ("parent_parcels", parent_parcels(parcels, digits), "parent_id"),
+    ):
+        found[name] = dissolve(members, key).select(
+            F.col(key).alias("feature"),
+            F.lit(WORKING_SRID).alias("srid"),
+            (F.col("union_area") / G.SQUARE_FEET_PER_ACRE).alias("acres"),
+            "geometry",
+        )
+    return found
+
+
 def member_points(members: DataFrame, key: str) -> DataFrame:
     """Per key, the smallest interior point of its member shapes; it lies inside their union."""
     pts = members.select(key, G.interior_point(F.col("geometry")).alias("p")).filter(F.col("p").isNotNull())

@@ -5,25 +5,16 @@ Validity is judged by the column expression :func:`parcelwise.functions.geometry
 Only flagged rows are rebuilt, in Arrow batches through ``mapInPandas``; each
 row is independent, so the work spreads over every partition of the layer.
 
-A flagged part is rebuilt by the even-odd rule, the rule the rest of the
-library uses to decide what is inside:
+A flagged shape is replaced by the outline of the land that its parts cover by
+the even-odd rule, the rule the rest of the library uses to decide what is
+inside: a bow tie becomes two triangles that meet at one point.
 
-1. rings are closed and repeated consecutive vertices dropped;
-2. every edge is split where any other edge of the part crosses or touches it;
-3. split pieces covered an even number of times cancel (a doubled-back spike);
-4. each remaining piece is oriented so that the inside lies on its left;
-5. pieces are chained into rings, always taking the sharpest turn at a
-   vertex, so a bow tie becomes two triangles that meet at one point;
-6. counter-clockwise rings are shells and clockwise rings are holes, each
-   hole going to the smallest shell around it.
-
-A shape that keeps no ring of positive area comes back null and is flagged
-``valid = false``; it is never dropped.
+A shape that covers no land comes back null and is flagged ``valid = false``;
+it is never dropped.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,165 +23,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import geometry as G
-
-# Coordinates closer than this (in feet) are one vertex.
-SNAP = 1e-6
-
-
-def _clean_ring(ring) -> np.ndarray | None:
-    r = np.asarray([[v["x"], v["y"]] for v in ring], dtype=float) if len(ring) else np.zeros((0, 2))
-    if len(r) == 0:
-        return None
-    keep = np.ones(len(r), dtype=bool)
-    keep[1:] = np.any(np.abs(np.diff(r, axis=0)) > SNAP, axis=1)
-    r = r[keep]
-    if len(r) > 1 and np.all(np.abs(r[0] - r[-1]) <= SNAP):
-        r = r[:-1]
-    if len(r) < 3:
-        return None
-    return np.vstack([r, r[:1]])
-
-
-def _segments(rings: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    a = np.vstack([r[:-1] for r in rings])
-    b = np.vstack([r[1:] for r in rings])
-    return a, b
-
-
-def _split_points(a: np.ndarray, b: np.ndarray) -> list[list[float]]:
-    """Per segment, the parameters in [0, 1] where other segments meet it."""
-    n = len(a)
-    d = b - a
-    params: list[list[float]] = [[0.0, 1.0] for _ in range(n)]
-    for i in range(n):
-        p, r = a[i], d[i]
-        q, s = a, d
-        rxs = r[0] * s[:, 1] - r[1] * s[:, 0]
-        qp = q - p
-        qpxr = qp[:, 0] * r[1] - qp[:, 1] * r[0]
-        rr = float(r @ r)
-        with np.errstate(divide="ignore", invalid="ignore"):
-            t = (qp[:, 0] * s[:, 1] - qp[:, 1] * s[:, 0]) / rxs
-            u = qpxr / rxs
-        proper = (np.abs(rxs) > 0) & (t >= -1e-12) & (t <= 1 + 1e-12) & (u >= -1e-12) & (u <= 1 + 1e-12)
-        proper[i] = False
-        params[i].extend(np.clip(t[proper], 0.0, 1.0).tolist())
-        # Collinear overlaps: the other segment's endpoints that lie on this one.
-        collinear = (np.abs(rxs) <= 1e-12 * max(rr, 1.0)) & (np.abs(qpxr) <= 1e-9 * max(math.sqrt(rr), 1.0))
-        collinear[i] = False
-        if rr > 0 and collinear.any():
-            for end in (a[collinear], b[collinear]):
-                tt = ((end - p) @ r) / rr
-                params[i].extend(tt[(tt > 0) & (tt < 1)].tolist())
-    return params
-
-
-def _key(pt) -> tuple[int, int]:
-    return (int(round(pt[0] / SNAP)), int(round(pt[1] / SNAP)))
-
-
-def _inside(px: float, py: float, a: np.ndarray, b: np.ndarray) -> bool:
-    straddle = (a[:, 1] > py) != (b[:, 1] > py)
-    with np.errstate(divide="ignore", invalid="ignore"):
-        xs = a[:, 0] + (py - a[:, 1]) * (b[:, 0] - a[:, 0]) / (b[:, 1] - a[:, 1])
-    return bool(np.count_nonzero(straddle & (px < xs)) % 2)
-
-
-def _area2(r: np.ndarray) -> float:
-    return float(np.sum(r[:-1, 0] * r[1:, 1] - r[1:, 0] * r[:-1, 1]))
-
-
-def repair_part(rings: list[np.ndarray]) -> list[list[np.ndarray]]:
-    """Valid polygons (shell, holes...) covering what the rings enclose by the even-odd rule."""
-    rings = [r for r in rings if r is not None]
-    if not rings:
-        return []
-    a, b = _segments(rings)
-    params = _split_points(a, b)
-    points: dict[tuple[int, int], np.ndarray] = {}
-    counts: dict[tuple, int] = {}
-    for i, ts in enumerate(params):
-        ts = sorted(set(round(t, 12) for t in ts))
-        pts = [a[i] + t * (b[i] - a[i]) for t in ts]
-        keys = [_key(p) for p in pts]
-        for k, p in zip(keys, pts):
-            points.setdefault(k, p)
-        for k0, k1 in zip(keys[:-1], keys[1:]):
-            if k0 != k1:
-                edge = (k0, k1) if k0 < k1 else (k1, k0)
-                counts[edge] = counts.get(edge, 0) + 1
-    # Orient every surviving piece with the inside on its left.
-    directed: list[tuple[tuple[int, int], tuple[int, int]]] = []
-    for (k0, k1), c in counts.items():
-        if c % 2 == 0:
-            continue
-        p0, p1 = points[k0], points[k1]
-        d = p1 - p0
-        length = math.hypot(d[0], d[1])
-        eps = min(1e-3, length * 1e-3)
-        mx, my = (p0 + p1) / 2
-        lx, ly = mx - d[1] / length * eps, my + d[0] / length * eps
-        directed.append((k0, k1) if _inside(lx, ly, a, b) else (k1, k0))
-    outgoing: dict[tuple[int, int], list[int]] = {}
-    for idx, (k0, _) in enumerate(directed):
-        outgoing.setdefault(k0, []).append(idx)
-    used = [False] * len(directed)
-    out_rings: list[np.ndarray] = []
-    for start in range(len(directed)):
-        if used[start]:
-            continue
-        ring = [directed[start][0]]
-        cur = start
-        while not used[cur]:
-            used[cur] = True
-            k0, k1 = directed[cur]
-            ring.append(k1)
-            back = points[k0] - points[k1]
-            back_angle = math.atan2(back[1], back[0])
-            best, best_turn = None, None
-            for cand in outgoing.get(k1, []):
-                if used[cand]:
-                    continue
-                v = points[directed[cand][1]] - points[k1]
-                # Clockwise angle from the way back to the candidate, in (0, 2*pi].
-                turn = (back_angle - math.atan2(v[1], v[0])) % (2 * math.pi)
-                if turn <= 0:
-                    turn = 2 * math.pi
-                if best_turn is None or turn < best_turn:
-                    best, best_turn = cand, turn
-            if best is None:
-                break
-            cur = best
-        if len(ring) >= 4 and ring[0] == ring[-1]:
-            out_rings.append(np.array([points[k] for k in ring]))
-    shells = [r for r in out_rings if _area2(r) > 0]
-    holes = [r for r in out_rings if _area2(r) < 0]
-    parts = [[s] for s in shells]
-    for h in holes:
-        d = h[1] - h[0]
-        length = math.hypot(d[0], d[1])
-        eps = min(1e-3, length * 1e-3)
-        mx, my = (h[0] + h[1]) / 2
-        # Just outside the hole: the left of a clockwise ring.
-        px, py = mx - d[1] / length * eps, my + d[0] / length * eps
-        hosts = [p for p in parts if _inside(px, py, p[0][:-1], p[0][1:])]
-        if hosts:
-            min(hosts, key=lambda p: _area2(p[0])).append(h)
-    return parts
+from .outline import assemble, outline_pieces
 
 
 def repair_shape(geometry) -> list | None:
-    """A shape (nested lists of ``{x, y}``) rebuilt part by part; None when nothing is left."""
+    """A shape (nested lists of ``{x, y}``) as the outline of what it covers; None if that is nothing."""
     if geometry is None:
         return None
-    out = []
-    for part in geometry:
-        if part is None:
-            continue
-        rings = [_clean_ring(r) for r in part if r is not None]
-        for poly in repair_part(rings):
-            out.append([[{"x": float(x), "y": float(y)} for x, y in ring] for ring in poly])
-    return out or None
+    parts = [
+        [np.array([[v["x"], v["y"]] for v in ring], float).reshape(-1, 2) for ring in part if ring is not None]
+        for part in geometry
+        if part is not None
+    ]
+    found, _ = assemble(outline_pieces(parts, np.zeros(len(parts), int)))
+    return [[[{"x": x, "y": y} for x, y in ring.tolist()] for ring in part] for part in found] or None
 
 
 def _repair_batches(key: str):

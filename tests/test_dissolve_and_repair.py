@@ -176,7 +176,7 @@ def test_tiled_dissolve_equals_one_call(spark):
     layer = _layer(spark, rows)
     once = {r.key: (r.union_area, r.pieces) for r in layers.dissolve(layer, "key").collect()}
     for per_tile in (1, 3):
-        tiled = {r.key: (r.union_area, r.pieces) for r in layers.dissolve(layer, "key", hot_key_parts=1, parts_per_tile=per_tile).collect()}
+        tiled = {r.key: (r.union_area, r.pieces) for r in layers.dissolve(layer, "key", tile_parts=per_tile).collect()}
         assert set(tiled) == set(once)
         for k, (area, pieces) in once.items():
             assert tiled[k][0] == pytest.approx(area, rel=1e-9), k

@@ -118,20 +118,14 @@ def dissolve_parent_parcels(parcels: DataFrame, digits: int = 4) -> DataFrame:
     )
 
 
-def dissolved_layers(footprints: DataFrame, parcels: DataFrame, digits: int = 4) -> dict[str, DataFrame]:
-    """The condo projects and the parent parcels, each as ``(feature, srid, acres, geometry)`` with one shape per feature."""
-    found = {}
-    for name, members, key in (
-        ("condo_projects", condo_projects(footprints), "name"),
-        ("parent_parcels", parent_parcels(parcels, digits), "parent_id"),
-    ):
-        found[name] = dissolve(members, key).select(
-            F.col(key).alias("feature"),
-            F.lit(WORKING_SRID).alias("srid"),
-            (F.col("union_area") / G.SQUARE_FEET_PER_ACRE).alias("acres"),
-            "geometry",
-        )
-    return found
+def as_features(members: DataFrame, key: str) -> DataFrame:
+    """``(feature, srid, acres, geometry)``: the members of each key dissolved into one shape in working coordinates."""
+    return dissolve(members, key).select(
+        F.col(key).alias("feature"),
+        F.lit(WORKING_SRID).alias("srid"),
+        (F.col("union_area") / G.SQUARE_FEET_PER_ACRE).alias("acres"),
+        "geometry",
+    )
 
 
 def member_points(members: DataFrame, key: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ..context import materialize, read_table, run_dir
 from ..operators import clean, density, layers, locate
+from ..sources.sheets import year_from_filename
 
 
 class Inputs:
@@ -20,10 +21,12 @@ class Inputs:
     than from the raw exports if an executor is lost.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, job: str = "job"):
+    def __init__(self, spark: SparkSession, folder: str, job: str = "job", only: DataFrame | None = None):
+        """``only`` limits the exports to files of some ``(source, year)``."""
         self.spark = spark
         self.folder = folder
         self.job = job
+        self.only = only
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.folder, name)
@@ -33,13 +36,20 @@ class Inputs:
         return run_dir(self.spark, self.job)
 
     # Source tables ---------------------------------------------------------
+    def exports(self, source: str) -> DataFrame:
+        rows = self.table(f"{source}_sheet_rows")
+        if self.only is None:
+            return rows
+        years = self.only.filter(F.col("source") == source).select(F.col("year").alias("_year"))
+        return rows.join(years, year_from_filename(F.col("file")).eqNullSafe(F.col("_year")), "left_semi")
+
     @property
     def city_rows(self):
-        return self.table("city_sheet_rows")
+        return self.exports("city")
 
     @property
     def county_rows(self):
-        return self.table("county_sheet_rows")
+        return self.exports("county")
 
     @property
     def codes(self):

@@ -8,17 +8,19 @@ read back.
 
 from __future__ import annotations
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..context import materialize
 from ..functions import geometry as G
-from ..operators import clean, density, layers, locate, polygon_repair, repair, reports, spatial
+from ..operators import buildout, clean, density, layers, locate, polygon_repair, repair, reports, spatial, structures, trace
 from ..sources import store
 from ..streaming.exports import read_permit_store, run_export_stream
 from .inputs import Inputs
-
+from .model_store import extend_model
 
 
 # --------------------------------------------------------------------------- cleaning
@@ -156,6 +158,13 @@ def locate_by_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return locate.locate_by_coverage(i.overridden, i.parcels, i.addrs)
 
 
+def locate_by_structures(spark: SparkSession, folder: str) -> DataFrame:
+    """Located permits, with those that no parcel or address point could place put on the structure at their address."""
+    i = Inputs(spark, folder, "locate_by_structures")
+    placed, _ = structures.import_structures(i.table("county_structures"))
+    return structures.locate_by_structures(i.located, placed).select(*LOCATED_COLUMNS)
+
+
 def drop_unlocated_siblings(spark: SparkSession, folder: str) -> DataFrame:
     i = Inputs(spark, folder, "drop_unlocated_siblings")
     return locate.drop_unlocated_siblings(i.located).select("source", "year", "permit_number", "geocode", "notes")
@@ -275,32 +284,54 @@ def reconcile_addresses(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------------------------------ layers
 
 
-def load_layers(spark: SparkSession, folder: str, refresh: bool = False) -> DataFrame:
-    """Copy the map layers into a layer store and report each stored layer's rows and empty shapes."""
+SOURCE_LAYERS = ["tax_parcels", "address_points", "condo_footprints", "nhood_areas", "zoning_areas", "census_blocks"]
+
+
+def load_layers(spark: SparkSession, folder: str, refresh: bool = False, target: str | None = None) -> DataFrame:
+    """Copy the map layers into the layer store ``target`` and report each stored layer's rows and empty shapes.
+
+    Layers that the store holds already are only copied again with ``refresh``. Without a ``target``, a new store is made.
+    """
     i = Inputs(spark, folder, "load_layers")
-    names = ["tax_parcels", "address_points", "condo_footprints", "nhood_areas", "zoning_areas", "census_blocks"]
-    target = f"{i.out}/layers"
-    store.load_layers({n: i.table(n) for n in names}, target, refresh=refresh)
-    out = None
-    for n in names:
-        stored = spark.read.parquet(f"{target}/{n}")
-        row = stored.agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col("geometry").isNull()).alias("null_shapes"))
-        row = row.select(F.lit(n).alias("layer"), "rows", "null_shapes")
-        out = row if out is None else out.unionByName(row)
-    return out
-
-
-def prepare_layers(spark: SparkSession, folder: str, refresh: bool = False) -> DataFrame:
-    """Store every layer in working coordinates with area, box and interior point per feature."""
+    target = target or f"{i.out}/layers"
+    store.load_layers(spark, {n: partial(i.table, n) for n in SOURCE_LAYERS}, target, refresh)
+    counted = [F.count("*").alias("rows"), F.count_if(F.col("geometry").isNull()).alias("null_shapes")]
+    stored = [spark.read.parquet(f"{target}/{n}").agg(*counted).select(F.lit(n).alias("layer"), "rows", "null_shapes") for n in SOURCE_LAYERS]
+    return reduce(DataFrame.unionByName, stored)
+
+
+def prepare_layers(spark: SparkSession, folder: str, refresh: bool = False, target: str | None = None) -> DataFrame:
+    """Store every layer in working coordinates with area, box and interior point per feature.
+
+    Layers that the store ``target`` holds already are only prepared again with ``refresh``.
+    """
     i = Inputs(spark, folder, "prepare_layers")
-    target = f"{i.out}/prepared"
-    prepared = {n: layers.prepare_layer(n, i.table(n)) for n in layers.LAYER_KEYS}
-    store.load_layers(prepared, target, refresh=refresh)
-    out = None
-    for n in layers.LAYER_KEYS:
-        part = spark.read.parquet(f"{target}/{n}")
-        out = part if out is None else out.unionByName(part)
-    return out
+    target = target or f"{i.out}/prepared"
+    prepared = {n: partial(lambda n: layers.prepare_layer(n, i.table(n)), n) for n in layers.LAYER_KEYS}
+    store.load_layers(spark, prepared, target, refresh)
+    return reduce(DataFrame.unionByName, [spark.read.parquet(f"{target}/{n}") for n in layers.LAYER_KEYS])
+
+
+def store_dissolved_layers(spark: SparkSession, folder: str, refresh: bool = False, target: str | None = None) -> DataFrame:
+    """Store the condo projects and the parent parcels with one shape per feature, and return both as stored."""
+    i = Inputs(spark, folder, "store_dissolved_layers")
+    target = target or f"{i.out}/dissolved"
+    dissolved = {
+        "condo_projects": lambda: layers.as_features(i.footprints, "name"),
+        "parent_parcels": lambda: layers.as_features(layers.parent_parcels(i.parcels), "parent_id"),
+    }
+    store.load_layers(spark, dissolved, target, refresh)
+    return reduce(DataFrame.unionByName, [spark.read.parquet(f"{target}/{n}").select(F.lit(n).alias("layer"), "*") for n in dissolved])
+
+
+def import_structures(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Store the county's structure layer in map coordinates and column layout, and set unusable rows aside."""
+    i = Inputs(spark, folder, "import_structures")
+    target = target or f"{i.out}/structures"
+    placed, refused = structures.import_structures(i.table("county_structures"))
+    refused.write.mode("overwrite").parquet(f"{target}/refused")
+    at = F.col("geometry")[0]
+    return materialize(placed, f"{target}/layer").select("objectid", "fulladdress", "parcelid", at.x.alias("x"), at.y.alias("y"), "srid")
 
 
 def reproject_layer(spark: SparkSession, folder: str) -> DataFrame:
@@ -427,6 +458,24 @@ def run_density_model(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{i.out}/density").select(*DENSITY_COLUMNS)
 
 
+def append_model_year(spark: SparkSession, folder: str, model: str) -> DataFrame:
+    """Add the exported years that the density model stored at ``model`` does not hold yet; return its permit densities."""
+    return extend_model(spark, folder, model).select(*DENSITY_COLUMNS)
+
+
+def project_buildout_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Per condo project, how much of its land already carries permitted units."""
+    i = Inputs(spark, folder, "project_buildout_status")
+    return buildout.project_buildout(i.density, i.points, i.records, i.footprints, i.project_acres)
+
+
+def trace_permits(spark: SparkSession, folder: str) -> DataFrame:
+    """For each exported permit, how many sheet rows it has and where it left the way to the region summary."""
+    i = Inputs(spark, folder, "trace_permits")
+    exported = trace.exported_permits(i.city_rows, i.county_rows)
+    return trace.trace_permits(exported, i.permits, i.overridden, i.located, i.density, i.points, i.nhoods)
+
+
 def region_summary(spark: SparkSession, folder: str) -> DataFrame:
     i = Inputs(spark, folder, "region_summary")
     return reports.region_summary(i.density, i.points, i.nhoods)

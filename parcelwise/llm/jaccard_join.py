@@ -33,8 +33,9 @@ from .tokens import SPACED_WORDS, hash_words, mix, shingle_sets, slices
 
 #: Each size class ends at this power of the largest size ratio that similar sets can have.
 CLASS_RATIO_POWER = 3
-#: Parts added to the necessary number, as a share of it, so that a document may have some parts without tokens.
-SPARE_PARTS = 0.08
+#: Parts added to the necessary number, as a share of it. Similar documents then agree in many parts, which tells them from
+#: those that only share a passage, and a document may have some parts without tokens.
+SPARE_PARTS = 0.3
 #: Documents per group of the matrix, on average at most; it bounds the size of a stored token union.
 GROUP_DOCS = 32
 
@@ -244,16 +245,24 @@ def near_duplicate_components(
     # Documents that share enough keys with a group of another, larger cluster: bound, then open.
     rank = F.struct("members", "cluster").alias("rank")
     placed = hits.select("id", "key", "needed").join(grouped, "id")
-    mixed = placed.groupBy("key").agg(F.min("cluster").alias("a"), F.max("cluster").alias("b")).filter("a < b").select("key")
-    placed = materialize(placed.join(mixed, "key", "left_semi").select("key", "id", "needed", "group", rank), f"{folder}/mixed")
+    spread = placed.groupBy("key").agg(F.min("cluster").alias("a"), F.max("cluster").alias("b"), F.count("*").alias("common"))
+    placed = placed.join(spread.filter("a < b"), "key").select("key", "id", "needed", "group", rank, "common")
+    placed = materialize(placed, f"{folder}/mixed")
+    # Of a document's keys, it shares so many with a similar one that it must meet it at its rarest keys, without the last
+    # ``needed - 1`` of them. The keys of a common passage are the most frequent ones and mostly stay out of this join.
+    rarest = Window.partitionBy("id").orderBy("common", "key")
+    ranked = placed.withColumns({"place": F.row_number().over(rarest), "keys": F.count("*").over(Window.partitionBy("id"))})
     targets = placed.select("key", "group", F.col("rank").alias("over")).distinct()
+    met = ranked.filter("place <= keys - needed + 1").select("key", "id", "rank").join(targets, "key").filter("rank < over")
+    own = placed.groupBy("id", "needed").agg(F.collect_list("key").alias("own"))
+    theirs = placed.groupBy("group").agg(F.collect_set("key").alias("theirs"))
     queries = (
-        placed.drop("group").join(targets, "key").filter("rank < over")
-        .groupBy("id", "needed", "group").count().filter("count >= needed").select("id", "group")
+        met.select("id", "group").distinct().join(own, "id").join(theirs, "group")
+        .filter(F.size(F.array_intersect("own", "theirs")) >= F.col("needed")).select("id", "group")
     )
     queries = materialize(queries, f"{folder}/queries")
-    met = grouped.select("id", "group", "members").join(queries.select("group").distinct(), "group", "left_semi")
-    members = materialize(met.join(sets, "id"), f"{folder}/members")
+    opened_groups = grouped.select("id", "group", "members").join(queries.select("group").distinct(), "group", "left_semi")
+    members = materialize(opened_groups.join(sets, "id"), f"{folder}/members")
     bounded = queries.join(left, "id").join(_unions(members), "group")
     opened = materialize(_overlapping(bounded, percent).distinct(), f"{folder}/opened")
     met = members.select("group", F.col("id").alias("lead"), F.col("tokens").alias("right"))

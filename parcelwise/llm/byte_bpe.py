@@ -9,6 +9,7 @@ piece has a pair left. Decoding joins token ids with their bytes and aggregates
 from __future__ import annotations
 
 import base64
+import hashlib
 import unicodedata
 from collections.abc import Iterator, Sequence
 from functools import cache
@@ -16,6 +17,7 @@ from functools import cache
 import duckdb
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -195,15 +197,19 @@ def _hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarr
     return mix(np.add.reduceat(values, starts))
 
 
-_coders: dict[int, Coder] = {}
+_coders: dict[str, Coder] = {}
 
 
-def _coder(ranks) -> Coder:
-    """The worker process's coder for a broadcast vocabulary; later tasks of the process find it ready."""
-    if id(ranks.value) not in _coders:
+def _digest(ranks: dict[bytes, int]) -> str:
+    return hashlib.sha256(repr(sorted(ranks.items())).encode()).hexdigest()
+
+
+def _coder(digest: str, ranks: Broadcast) -> Coder:
+    """The worker process's coder for the vocabulary of that digest; later tasks of the process find it ready."""
+    if digest not in _coders:
         _coders.clear()
-        _coders[id(ranks.value)] = Coder(ranks.value)
-    return _coders[id(ranks.value)]
+        _coders[digest] = Coder(ranks.value)
+    return _coders[digest]
 
 
 def encode(
@@ -219,10 +225,11 @@ def encode(
     row, other columns are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
+    digest = _digest(ranks)
     names = [id_column, *keep]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = _coder(shared)
+        coder = _coder(digest, shared)
         for batch in batches:
             block: list[str] = []
             first = size = 0
@@ -242,10 +249,11 @@ def encode(
 def with_decoded(encoded: DataFrame, ranks: dict[bytes, int], ids_column: str = "ids") -> DataFrame:
     """``encoded`` with ``decoded``, the bytes that the token ids stand for."""
     shared = encoded.sparkSession.sparkContext.broadcast(ranks)
+    digest = _digest(ranks)
     columns = [c for c in encoded.columns if c != "decoded"]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = _coder(shared)
+        coder = _coder(digest, shared)
         for batch in batches:
             ids = batch.column(ids_column)
             sizes = np.cumsum(ids.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))

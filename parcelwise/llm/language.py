@@ -43,7 +43,8 @@ def _runs(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
 
     Anything between letters is one word end. Texts with a letter have at least one run.
     """
-    joined = "\0".join(f" {t} " if t else "" for t in texts)
+    # A NUL parts the texts, so those inside texts become blanks, which are no letters either.
+    joined = "\0".join(f" {t} ".replace("\0", " ") if t else "" for t in texts)
     codes = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), np.uint32)
     text = np.cumsum(codes == 0)
     letters = _letters()[codes]

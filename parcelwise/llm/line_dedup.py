@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+from itertools import compress
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 WINDOW_UNITS = 3
 #: A line of more characters is a passage by itself: windows see its sentences, or its thirds if it has fewer than three.
@@ -18,6 +23,25 @@ _UNITS = rf"""transform({_LINES}, l -> CASE
     ELSE array(left(l, length(l) div 3), substr(l, length(l) div 3 + 1, length(l) div 3), substr(l, length(l) div 3 * 2 + 1)) END)"""
 
 
+@F.pandas_udf(T.StructType([T.StructField("text", T.StringType()), T.StructField("removed", T.IntegerType())]))
+def _without_covered_lines(texts: pd.Series, sizes: pd.Series, covered: pd.Series) -> pd.DataFrame:
+    """Each text without the lines whose units are all covered; null texts have nothing to remove."""
+    rests, removed = [], []
+    for text, units, places in zip(texts, sizes, covered, strict=True):
+        if text is None:
+            rests.append(None)
+            removed.append(0)
+            continue
+        ends = np.concatenate([[0], np.cumsum(units)])
+        is_covered = np.zeros(ends[-1], np.int64)
+        is_covered[places[places < ends[-1]]] = 1
+        hits = np.concatenate([[0], np.cumsum(is_covered)])[ends]
+        dropped = (np.diff(hits) == units) & (units > 0)
+        rests.append("\n".join(compress(text.split("\n"), (~dropped).tolist())))
+        removed.append(int(dropped.sum()))
+    return pd.DataFrame({"text": rests, "removed": removed})
+
+
 def drop_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``docs`` without the lines of repeated passages, plus ``n_lines`` and ``n_removed``.
 
@@ -59,21 +83,13 @@ def drop_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_colu
         .withColumn("_covered", F.expr(f"array_sort(array_distinct(flatten(transform(_starts, s -> sequence(s, s + {WINDOW_UNITS - 1})))))"))
         .drop("_starts")
     )
-    # Count the units line by line, and leave out the lines whose units are all covered.
-    rest = rf"""aggregate(
-        zip_with(split(_text, '\\n'), {_UNITS}, (l, u) -> struct(l AS line, size(u) AS units)),
-        struct(0 AS n, 0 AS removed, CAST(array() AS array<string>) AS kept),
-        (a, l) -> if(l.units > 0 AND get(_covered, int(array_position(_covered, a.n)) + l.units - 2) = a.n + l.units - 1
-               AND array_contains(_covered, a.n),
-            struct(a.n + l.units AS n, a.removed + 1 AS removed, a.kept AS kept),
-            struct(a.n + l.units AS n, a.removed AS removed, array_append(a.kept, l.line) AS kept)),
-        a -> struct(array_join(a.kept, '\n') AS text, a.removed AS removed))"""
+    sizes = F.expr(f"transform({_UNITS}, u -> size(u))")
     joined = (
         named.drop("n_lines", "n_removed").join(covered, ["_id", "_hash"], "left")
-        .withColumn("_rest", F.when(F.col("_covered").isNotNull(), F.expr(rest)))
+        .withColumn("_rest", _without_covered_lines(*[F.when(F.col("_covered").isNotNull(), c) for c in (F.col("_text"), sizes, F.col("_covered"))]))
         .withColumns(
             {
-                text_column: F.when(F.col("_rest").isNull(), F.col(text_column)).otherwise(F.col("_rest.text")),
+                text_column: F.when(F.col("_covered").isNull(), F.col(text_column)).otherwise(F.col("_rest.text")),
                 "n_lines": F.size(F.expr(f"filter({_LINES}, l -> l <> '')")),
                 "n_removed": F.coalesce("_rest.removed", F.lit(0)),
             }

@@ -40,8 +40,8 @@ def test_language_of_held_out_texts(spark, sf001):
     learned = language.learn_languages(docs.filter("not held_out"))
     found = language.identify(docs.filter("held_out"), learned).join(docs, "doc_id")
     assert found.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.97
-    odd = spark.createDataFrame([(1, None), (2, ""), (3, "12 !"), (4, "é")], "doc_id long, text string")
-    assert [r.lang_pred == "und" for r in language.identify(odd, learned).orderBy("doc_id").collect()] == [True, True, True, False]
+    odd = spark.createDataFrame([(1, None), (2, ""), (3, "12 !"), (4, "é"), (5, "the\0end\0"), (6, "\0")], "doc_id long, text string")
+    assert [r.lang_pred == "und" for r in language.identify(odd, learned).orderBy("doc_id").collect()] == [True, True, True, False, False, True]
     assert {r.lang_pred for r in language.identify(odd, {}).collect()} == {"und"}
 
 

@@ -1,5 +1,6 @@
 """Quality rules, line dedup, decontamination, chat, sharding and archives on small texts made for the tests."""
 
+import time
 import random
 import re
 from collections import Counter
@@ -186,3 +187,13 @@ def test_runs_merge_in_order():
             for r in range(count)
         ]
         assert list(archives.merge_runs(runs)) == sorted(sum(runs, []), key=archives._key)
+
+
+def test_time_to_drop_lines_grows_with_their_number(spark):
+    """A text of very many lines, most of them repeated in a later one."""
+    lines = [f"line {n}" for n in range(200_000)]
+    docs = spark.createDataFrame([(1, "\n".join(lines)), (2, "\n".join([*lines, "new", "words"]))], "doc_id long, text string")
+    begun = time.monotonic()
+    rows = {r.doc_id: r for r in line_dedup.drop_repeated_passages(docs).collect()}
+    assert time.monotonic() - begun < 60
+    assert rows[1].n_removed == 0 and (rows[2].text, rows[2].n_removed) == ("new\nwords", 200_000)

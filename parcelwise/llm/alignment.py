@@ -35,6 +35,10 @@ BLOCK_CHARS = 1 << 20
 REMEMBERED = 200_000
 #: A pair is frequent if it has at least this share of all links, so no more than this many pairs can be.
 FREQUENT_PAIRS = 1 << 18
+#: New parts that are compared at once with what their tokens stand for.
+COMPARED_PARTS = 512
+#: What follows an id in a written group: one of the same kind, the first of the other kind, or the next group.
+MARKS = ",|;"
 #: Put before each text, since the piece tokenizer starts every text with a blank.
 LEAD = " "
 #: Parts end before each blank between a visible character and a later one; both tokenizers start a new token there.
@@ -173,14 +177,21 @@ class Reader:
             for i, piece in enumerate(map(self.pieces.id_to_piece, range(self.pieces.get_piece_size())))
         ]
         self.sizes = [np.array([len(t) for t in of]) for of in (self.bytes_a, self.bytes_b)]
+        #: Every id in writing, followed by each of the marks in turn.
+        self.written = [f"{n}{mark}" for mark in MARKS for n in range(max(map(len, self.sizes)))]
         self.known: dict[str, tuple[list[int], list[int]]] = {}
 
     def tokens(self, parts: list[str]) -> Iterator[tuple[list[int], list[int]]]:
         """The ids of each part by both tokenizers; none if one of them does not give it back byte for byte."""
-        pieces = self.pieces.encode([part.removeprefix(LEAD) for part in parts], num_threads=1)
-        for part, a, b in zip(parts, map(self.byte_level.encode_ordinary, parts), pieces, strict=True):
-            # Byte-level tokens always give the text back.
-            yield (a, b) if b"".join(map(self.bytes_b.__getitem__, b)) == part.encode() else ([], [])
+        for first in range(0, len(parts), COMPARED_PARTS):
+            some = parts[first : first + COMPARED_PARTS]
+            # Byte-level tokens always give the text back. The others mostly do, so several parts are compared at once.
+            a = list(map(self.byte_level.encode_ordinary, some))
+            b = self.pieces.encode([part.removeprefix(LEAD) for part in some], num_threads=1)
+            if "\n".join(some).encode() != b"\n".join(b"".join(map(self.bytes_b.__getitem__, ids)) for ids in b):
+                whole = [b"".join(map(self.bytes_b.__getitem__, ids)) == part.encode() for part, ids in zip(some, b, strict=True)]
+                a, b = ([ids if kept else [] for ids, kept in zip(of, whole, strict=True)] for of in (a, b))
+            yield from zip(a, b, strict=True)
 
     def read(self, texts: list[str]) -> Texts:
         """Texts that one of the tokenizers does not give back have no parts, like empty ones."""
@@ -258,20 +269,19 @@ def _frequent(counts: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return tuple(rows[name].to_numpy() for name in ("pair", "links", "best"))
 
 
-def _written_groups(parts: Aligned) -> tuple[list[str], np.ndarray]:
-    """For each part its groups as text, and their number."""
+def _written_groups(parts: Aligned, written: list[str]) -> tuple[list[str], np.ndarray]:
+    """For each part its groups as text, and their number. ``written`` has every id with each of ``MARKS``."""
     of_a, of_b = parts.groups()
     # Tokens of a group stand together, first those of a, then those of b.
-    written = np.empty(len(parts.a) + len(parts.b), object)
-    for own, tokens, before, mark in ((of_a, parts.a, of_b.starts[:-1], "|"), (of_b, parts.b, of_a.starts[1:], ";")):
-        texts = np.array(list(map(str, tokens.tolist())), object)
-        last = np.zeros(len(tokens), bool)
-        last[own.starts[1:] - 1] = True
-        written[own.columns + np.repeat(before, np.diff(own.starts))] = texts + np.where(last, mark, ",").astype(object)
+    entries = np.empty(len(parts.a) + len(parts.b), np.int64)
+    for own, tokens, before, mark in ((of_a, parts.a, of_b.starts[:-1], 1), (of_b, parts.b, of_a.starts[1:], 2)):
+        marked = tokens.copy()
+        marked[own.starts[1:] - 1] += mark * (len(written) // len(MARKS))
+        entries[own.columns + np.repeat(before, np.diff(own.starts))] = marked
     bounds = (parts.a_first + parts.b_first).tolist()
-    written = written.tolist()
-    texts = ["".join(written[i:j])[:-1] for i, j in zip(bounds[:-1], bounds[1:], strict=True)]
-    return texts, np.diff(np.searchsorted(of_a.starts[1:], parts.a_first, side="right"))
+    texts = list(map(written.__getitem__, entries.tolist()))
+    groups = ["".join(texts[i:j])[:-1] for i, j in zip(bounds[:-1], bounds[1:], strict=True)]
+    return groups, np.diff(np.searchsorted(of_a.starts[1:], parts.a_first, side="right"))
 
 
 COUNTED = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
@@ -303,7 +313,7 @@ def align(docs: DataFrame, definitions: Tokenizers, counts: DataFrame, id_column
                 link_first = np.searchsorted(a, parts.a_first)
                 at = np.searchsorted(frequent, pairs)
                 known = np.append(frequent, -1)[at] == pairs
-                written, n_groups = _written_groups(parts)
+                written, n_groups = _written_groups(parts, reader.written)
                 figures = [np.diff(parts.a_first), np.diff(parts.b_first), n_groups, np.diff(link_first)]
                 for values in (best, links):
                     of_link = np.zeros(len(pairs) + 1, np.int64)

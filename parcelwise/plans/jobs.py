@@ -18,6 +18,7 @@ from ..context import materialize
 from ..functions import geometry as G
 from ..operators import buildout, clean, density, layers, locate, polygon_repair, repair, reports, spatial, structures, trace
 from ..sources import store
+from ..sources.workbooks import read_workbooks
 from ..streaming.exports import read_permit_store, run_export_stream
 from .inputs import Inputs
 from .model_store import extend_model
@@ -61,6 +62,14 @@ def quarantine_bad_rows(spark: SparkSession, folder: str) -> DataFrame:
     return materialize(q, f"{i.out}/quarantine")
 
 
+def load_export_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw workbooks as sheet rows, ready for cleaning; the files refused are stored with a reason."""
+    i = Inputs(spark, folder, "load_export_workbooks")
+    rows, refused = read_workbooks(i.table("export_workbooks"), i.out)
+    materialize(refused, f"{i.out}/refused")
+    return rows
+
+
 def classify_permits(spark: SparkSession, folder: str) -> DataFrame:
     i = Inputs(spark, folder)
     return clean.classify_permits(i.city_rows, i.codes)

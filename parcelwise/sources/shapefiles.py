@@ -1,10 +1,12 @@
-"""Read a folder of ESRI shapefiles as one two-dimensional polygon layer.
+"""Read a folder of ESRI shapefiles as one two-dimensional layer of polygons or points.
 
 Each ``.shp`` file is paired with the ``.dbf`` of the same name by an equi-join
 on the file stem; pairs are parsed in parallel with ``mapInPandas``, one file
 per task (a shapefile cannot be split). Shapes become multipolygons (rings
-grouped under the clockwise shell that holds them; Z and M values dropped) and
-attributes are decoded as UTF-8 into a ``map<string,string>``.
+grouped under the clockwise shell that holds them; Z and M values dropped), or
+points in a column of their own, and attributes are decoded as UTF-8 into a
+``map<string,string>``. Records marked as deleted are left out with their shapes.
+Lines and multipoints are an error, so that no layer comes out empty unnoticed.
 """
 
 from __future__ import annotations
@@ -19,11 +21,13 @@ from pyspark.sql import functions as F
 
 LAYER_SCHEMA = (
     "file string, record int, attributes map<string,string>, "
-    "geometry array<array<array<struct<x:double,y:double>>>>"
+    "geometry array<array<array<struct<x:double,y:double>>>>, point struct<x:double,y:double>"
 )
 
 # Shape types that carry polygons: plain, with Z, with M.
 POLYGON_TYPES = {5, 15, 25}
+POINT_TYPES = {1, 11, 21}
+NULL_TYPE = 0
 
 
 def _ring_area2(r: np.ndarray) -> float:
@@ -52,8 +56,8 @@ def _group_rings(rings: list[np.ndarray]) -> list[list[np.ndarray]]:
     return parts
 
 
-def parse_shp(content: bytes) -> list[list[list[np.ndarray]] | None]:
-    """Shapes of a ``.shp`` file in record order; None for null or non-polygon shapes."""
+def parse_shp(content: bytes) -> list[list[list[np.ndarray]] | tuple[float, float] | None]:
+    """Shapes of a ``.shp`` file in record order: parts of rings, or a point's ``(x, y)``; None for null shapes."""
     out = []
     pos = 100
     n = len(content)
@@ -61,10 +65,15 @@ def parse_shp(content: bytes) -> list[list[list[np.ndarray]] | None]:
         _, length_words = struct.unpack(">ii", content[pos : pos + 8])
         body = content[pos + 8 : pos + 8 + 2 * length_words]
         pos += 8 + 2 * length_words
-        shape_type = struct.unpack("<i", body[:4])[0] if len(body) >= 4 else 0
-        if shape_type not in POLYGON_TYPES:
+        shape_type = struct.unpack("<i", body[:4])[0] if len(body) >= 4 else NULL_TYPE
+        if shape_type == NULL_TYPE:
             out.append(None)
             continue
+        if shape_type in POINT_TYPES:
+            out.append(struct.unpack("<2d", body[4:20]))
+            continue
+        if shape_type not in POLYGON_TYPES:
+            raise ValueError(f"record {len(out) + 1} has shape type {shape_type}, which is neither polygon nor point")
         num_parts, num_points = struct.unpack("<ii", body[36:44])
         starts = list(struct.unpack(f"<{num_parts}i", body[44 : 44 + 4 * num_parts]))
         pts_at = 44 + 4 * num_parts
@@ -75,8 +84,8 @@ def parse_shp(content: bytes) -> list[list[list[np.ndarray]] | None]:
     return out
 
 
-def parse_dbf(content: bytes, encoding: str = "utf-8") -> list[dict[str, str | None]]:
-    """Attribute records of a ``.dbf`` file as text, trailing padding removed."""
+def parse_dbf(content: bytes, encoding: str = "utf-8") -> list[dict[str, str | None] | None]:
+    """Attribute records of a ``.dbf`` file as text, padding removed; None where a record is marked as deleted."""
     num_records, header_len, record_len = struct.unpack("<IHH", content[4:12])
     fields = []
     pos = 32
@@ -89,7 +98,8 @@ def parse_dbf(content: bytes, encoding: str = "utf-8") -> list[dict[str, str | N
     for i in range(num_records):
         start = header_len + i * record_len
         rec = content[start : start + record_len]
-        if not rec or rec[:1] == b"*":
+        if rec[:1] == b"*":
+            records.append(None)
             continue
         values = {}
         off = 1
@@ -108,17 +118,20 @@ def _parse_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             shapes = parse_shp(bytes(shp))
             attrs = parse_dbf(bytes(dbf)) if dbf is not None else [{} for _ in shapes]
             for k, shape in enumerate(shapes):
-                geometry = None
-                if shape is not None:
+                values = attrs[k] if k < len(attrs) else {}
+                if values is None:
+                    continue
+                geometry = point = None
+                if isinstance(shape, tuple):
+                    point = {"x": shape[0], "y": shape[1]}
+                elif shape is not None:
                     geometry = [[[{"x": float(x), "y": float(y)} for x, y in ring] for ring in part] for part in shape]
-                rows.append(
-                    {"file": stem.rsplit("/", 1)[-1], "record": k + 1, "attributes": attrs[k] if k < len(attrs) else {}, "geometry": geometry}
-                )
-        yield pd.DataFrame(rows, columns=["file", "record", "attributes", "geometry"])
+                rows.append((stem.rsplit("/", 1)[-1], k + 1, values, geometry, point))
+        yield pd.DataFrame(rows, columns=["file", "record", "attributes", "geometry", "point"])
 
 
 def read_shapefiles(spark: SparkSession, folder: str, srid: int) -> DataFrame:
-    """All shapefiles in ``folder`` as one layer: file, record, attributes, geometry, srid."""
+    """All shapefiles in ``folder`` as one layer: file, record, attributes, geometry, point, srid."""
 
     def files(ext):
         df = spark.read.format("binaryFile").option("pathGlobFilter", f"*.{ext}").load(folder)

@@ -26,17 +26,11 @@ from ..operators import clean
 from ..sources.sheets import year_from_filename
 
 SHEET_SCHEMA = "file string, row_no int, cells array<string>"
-STREAM_COLUMNS = [
-    "source",
-    "year",
-    "permit_number",
-    "geocode",
-    "permit_issued_date",
-    "address",
-    "dwellings",
-    "permit_type",
-    "needs_review",
-]
+PERMIT_SCHEMA = (
+    "source string, year int, permit_number string, geocode string, permit_issued_date date, address string, "
+    "dwellings int, permit_type string, needs_review boolean"
+)
+STREAM_COLUMNS = [column.split()[0] for column in PERMIT_SCHEMA.split(", ")]
 
 
 def _sheet_stream(spark: SparkSession, folder: str, pattern: str, source: str, max_files: int | None) -> DataFrame:
@@ -83,8 +77,6 @@ def batch_handler(landing_path: str, store_path: str, codes: DataFrame):
         )
         # One row per source and year in the batch: a handful of values.
         slices = [(r["source"], r["year"]) for r in landed_rows.select("source", "year").distinct().collect()]
-        if not slices:
-            return
         landed = spark.read.schema(LANDING_SCHEMA).parquet(landing_path)
         cleaned = clean_slices(landed, codes, slices)
         (
@@ -127,4 +119,5 @@ def run_export_stream(
 
 
 def read_permit_store(spark: SparkSession, store_path: str) -> DataFrame:
-    return spark.read.parquet(store_path).select(*STREAM_COLUMNS)
+    """The stored permits. The schema is given, as a store that has only seen header rows holds no file to take it from."""
+    return spark.read.schema(PERMIT_SCHEMA).parquet(store_path).select(*STREAM_COLUMNS)

@@ -138,3 +138,16 @@ def test_stream_matches_batch_cleaning_across_restarts(spark, scratch):
     got = read_permit_store(spark, paths["store_path"])
     assert got.count() == 5
     assert_same_rows(got.collect(), expected.collect())
+
+
+def test_stream_of_header_rows_alone_leaves_an_empty_store(spark, scratch):
+    codes = spark.createDataFrame([("BNSFR", "residential", "sfr")], "code string, code_group string, label string")
+    city, county = _sheet_rows()
+    incoming = f"{scratch}/incoming"
+    os.makedirs(incoming)
+    _write_sheet_file(incoming, "city_sheet_rows_1.parquet", city[:5])
+    _write_sheet_file(incoming, "county_sheet_rows_1.parquet", county[:1])
+    paths = dict(store_path=f"{scratch}/store", landing_path=f"{scratch}/landing", checkpoint=f"{scratch}/checkpoint")
+    run_export_stream(spark, incoming, codes=codes, **paths)
+    got = read_permit_store(spark, paths["store_path"])
+    assert got.columns == STREAM_COLUMNS and got.count() == 0

@@ -7,8 +7,9 @@ give the pairs that share a group in the same way. Matrices are kept as compress
 Gustavson's method does: each row of the left one picks the rows of the right one that its columns name.
 
 No token of either kind reaches over the start of a word, so texts are cut there, and each distinct part is tokenized and
-aligned once for a block of texts. A text's figures are sums over its parts. Frequent pairs, of which there can only be a
-bounded number, are broadcast with their counts; all others meet their counts in a join.
+aligned once for a block of texts. A text's figures are sums over its parts. Tokenizing is the costly step, so each text's
+links are kept with it: they are first counted for the whole corpus and then looked up in these counts. Frequent pairs, of
+which there can only be a bounded number, are broadcast with their counts; all others meet their counts in a join.
 """
 
 from __future__ import annotations
@@ -31,6 +32,8 @@ from ..context import materialize, run_dir
 
 #: Characters of text aligned at a time, unless one text has more.
 BLOCK_CHARS = 1 << 20
+#: Links looked up at a time, unless one text has more.
+BLOCK_LINKS = 1 << 19
 #: Parts of texts whose tokens a task remembers.
 REMEMBERED = 200_000
 #: A pair is frequent if it has at least this share of all links, so no more than this many pairs can be.
@@ -233,28 +236,13 @@ def _pair(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return (b.astype(np.int64) << 32) + a
 
 
-def count_pairs(docs: DataFrame, definitions: Tokenizers, text_column: str = "text", shared_groups: bool = False) -> DataFrame:
+def count_pairs(aligned: DataFrame) -> DataFrame:
     """``(pair, links, best)``: how many links of the corpus hold each id pair, and whether its ``b`` id has none with more.
 
-    ``pair`` is the ``b`` id times 2**32 plus the ``a`` id. Links are all overlapping occurrences, or with
-    ``shared_groups`` all pairs of occurrences that lie in one group.
+    ``aligned`` comes from :func:`align`; it is read here once and again for each text's counts, so store it before.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(tuple(definitions))
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reader = Reader(Tokenizers(*shared.value))
-        for batch in batches:
-            for _, (parts, order, _) in _blocks(reader, batch.column(0)):
-                a, b, _ = parts.shared_groups() if shared_groups else parts.overlaps()
-                met = np.bincount(order, minlength=len(parts.a_first))[np.searchsorted(parts.a_first, a, side="right") - 1]
-                pairs, place = np.unique(_pair(parts.a[a], parts.b[b]), return_inverse=True)
-                links = np.zeros(len(pairs), np.int64)
-                np.add.at(links, place, met)
-                found = links > 0
-                yield pa.RecordBatch.from_arrays([pa.array(pairs[found]), pa.array(links[found])], ["pair", "links"])
-
-    counts = docs.select(text_column).mapInArrow(scan, "pair long, links long").groupBy("pair").agg(F.sum("links").alias("links"))
-    folder = run_dir(docs.sparkSession, "alignment")
+    counts = aligned.select(F.explode("links").alias("pair")).groupBy("pair").agg(F.count(F.lit(1)).alias("links"))
+    folder = run_dir(aligned.sparkSession, "alignment")
     counts = materialize(counts, f"{folder}/pairs")
     b = F.shiftright("pair", 32).alias("b")
     highest = counts.groupBy(b).agg(F.max("links").alias("highest"))
@@ -284,57 +272,90 @@ def _written_groups(parts: Aligned, written: list[str]) -> tuple[list[str], np.n
     return groups, np.diff(np.searchsorted(of_a.starts[1:], parts.a_first, side="right"))
 
 
-COUNTED = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
+SIZES = ["n_a", "n_b", "n_groups", "n_links"]
+COUNTED = [*SIZES, "n_best", "count_sum"]
 
 
-def align(docs: DataFrame, definitions: Tokenizers, counts: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``(id, n_a, n_b, n_groups, n_links, n_best, count_sum, groups, rare)`` per row: a text's tokens, groups and links.
+def align(
+    docs: DataFrame, definitions: Tokenizers, id_column: str = "doc_id", text_column: str = "text", shared_groups: bool = False
+) -> DataFrame:
+    """``(id, n_a, n_b, n_groups, n_links, groups, links)`` per row: how many tokens, groups and links a text has, and which.
 
-    ``groups`` lists the ids of each group as ``a1,a2|b1``, in order, parted by semicolons. A link's count is that of its id
-    pair in ``counts``, which comes from :func:`count_pairs`. ``count_sum`` adds up the counts of the text's links, and
-    ``n_best`` tells for how many of them no other partner of their ``b`` id has a higher one. Both leave out the links
-    whose pairs stand in ``rare``; :func:`with_rare_links` adds these.
+    ``groups`` lists the ids of each group as ``a1,a2|b1``, in order, parted by semicolons. ``links`` holds the id pair of
+    each pair of tokens that overlap, or with ``shared_groups`` of each that lies in one group: the ``b`` id times 2**32
+    plus the ``a`` id.
 
     Null and empty texts, and texts that one of the tokenizers does not give back byte for byte, such as those it
-    normalizes, have no tokens: zeros and an empty ``groups``. Repeated rows each give a row, null ids are kept, other
-    columns are ignored.
+    normalizes, have no tokens: zeros, an empty ``groups`` and no links. Repeated rows each give a row, null ids are kept,
+    other columns are ignored.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((tuple(definitions), _frequent(counts)))
-    names = [id_column, *COUNTED, "groups", "rare"]
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(definitions))
+    names = [id_column, *SIZES, "groups", "links"]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        definitions, (frequent, links, best) = shared.value
-        reader = Reader(Tokenizers(*definitions))
+        reader = Reader(Tokenizers(*shared.value))
         for batch in batches:
             for row, texts in _blocks(reader, batch.column(1)):
                 parts, order, first = texts
-                a, b, _ = parts.overlaps()
-                pairs = _pair(parts.a[a], parts.b[b])
+                a, b, _ = parts.shared_groups() if shared_groups else parts.overlaps()
                 link_first = np.searchsorted(a, parts.a_first)
-                at = np.searchsorted(frequent, pairs)
-                known = np.append(frequent, -1)[at] == pairs
+                n_links = np.diff(link_first)
                 written, n_groups = _written_groups(parts, reader.written)
-                figures = [np.diff(parts.a_first), np.diff(parts.b_first), n_groups, np.diff(link_first)]
-                for values in (best, links):
-                    of_link = np.zeros(len(pairs) + 1, np.int64)
-                    of_link[:-1][known] = values[at[known]]
-                    sums = np.concatenate([[0], np.cumsum(of_link)])
-                    figures.append(sums[link_first[1:]] - sums[link_first[:-1]])
-                rare_first = np.concatenate([[0], np.cumsum(~known)])[link_first]
-                rare = pairs[~known][_ranges(rare_first[order], np.diff(rare_first)[order])]
-                ends = np.concatenate([[0], np.cumsum(texts.sums(np.diff(rare_first)))]).astype(np.int32)
+                figures = [texts.sums(of) for of in (np.diff(parts.a_first), np.diff(parts.b_first), n_groups, n_links)]
+                links = _pair(parts.a[a], parts.b[b])[_ranges(link_first[order], n_links[order])]
+                ends = np.concatenate([[0], np.cumsum(figures[-1])]).astype(np.int32)
                 groups = [";".join(map(written.__getitem__, order[i:j].tolist())) for i, j in zip(first[:-1], first[1:], strict=True)]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(row, len(groups)), *(pa.array(texts.sums(f)) for f in figures),
-                     pa.array(groups, pa.string()), pa.ListArray.from_arrays(pa.array(ends), pa.array(rare))],
+                    [batch.column(0).slice(row, len(groups)), *map(pa.array, figures),
+                     pa.array(groups, pa.string()), pa.ListArray.from_arrays(pa.array(ends), pa.array(links))],
                     names,
                 )
 
-    added = [*(F.lit(0).cast("long").alias(name) for name in COUNTED), F.lit("").alias("groups"), F.array().cast("array<long>").alias("rare")]
+    added = [*(F.lit(0).cast("long").alias(name) for name in SIZES), F.lit("").alias("groups"), F.array().cast("array<long>").alias("links")]
     schema = docs.select(id_column, *added).schema
     return docs.select(F.col(id_column), F.col(text_column).alias("groups")).mapInArrow(scan, schema)
 
 
+def with_frequent_links(aligned: DataFrame, counts: DataFrame) -> DataFrame:
+    """``aligned`` with ``n_best``, ``count_sum`` and ``rare`` in place of ``links``.
+
+    A link's count is that of its pair in ``counts``, which comes from :func:`count_pairs`. ``count_sum`` adds up the counts
+    of the text's links, and ``n_best`` tells for how many of them no other partner of their ``b`` id has a higher one. Both
+    leave out the links whose pairs stand in ``rare``; :func:`with_rare_links` adds these.
+    """
+    shared = aligned.sparkSession.sparkContext.broadcast(_frequent(counts))
+    kept = [name for name in aligned.columns if name != "links"]
+    names = [*kept, "n_best", "count_sum", "rare"]
+
+    def blocks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        ends = batch.column(len(kept)).offsets.to_numpy()[1:]
+        row = 0
+        while row < len(ends):
+            before = ends[row - 1] if row else 0
+            end = max(row + 1, int(np.searchsorted(ends, before + BLOCK_LINKS, side="right")))
+            yield batch.slice(row, end - row)
+            row = end
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frequent, links, best = shared.value
+        for batch in chain.from_iterable(map(blocks, batches)):
+            of_text = batch.column(len(kept))
+            first = of_text.offsets.to_numpy().astype(np.int64)
+            pairs, first = of_text.values.to_numpy()[first[0] : first[-1]], first - first[0]
+            at = np.searchsorted(frequent, pairs)
+            known = np.append(frequent, -1)[at] == pairs
+            figures = []
+            for values in (best, links):
+                sums = np.concatenate([[0], np.cumsum(np.append(values, 0)[at] * known)])
+                figures.append(pa.array(np.diff(sums[first])))
+            ends = np.concatenate([[0], np.cumsum(~known)])[first].astype(np.int32)
+            rare = pa.ListArray.from_arrays(pa.array(ends), pa.array(pairs[~known]))
+            yield pa.RecordBatch.from_arrays([*batch.columns[: len(kept)], *figures, rare], names)
+
+    added = [F.lit(0).cast("long").alias("n_best"), F.lit(0).cast("long").alias("count_sum"), F.col("links").alias("rare")]
+    return aligned.select(*kept, "links").mapInArrow(scan, aligned.select(*kept, *added).schema)
+
+
 def with_rare_links(aligned: DataFrame, counts: DataFrame) -> DataFrame:
     """``aligned`` with the links of rare pairs added to ``n_best`` and ``count_sum``, without the column ``rare``.
 

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..context import read_table, run_dir
+from ..context import materialize, read_table, run_dir
 from . import (
     alignment, archives, byte_bpe, chat, decontaminate, jaccard_join, language, line_dedup, periodic, quality, sharding,
     simhash, toxicity,
@@ -124,10 +124,12 @@ def token_alignments(spark: SparkSession, folder: str, byte_level: str | None =
     paths = [given or os.path.join(os.environ["TOKENIZER_DIR"], name) for given, name in ((byte_level, BYTE_LEVEL), (pieces, PIECES))]
     definitions = alignment.read_tokenizers(*paths)
     docs = read_table(spark, folder, "documents")
-    counts = alignment.count_pairs(docs, definitions)
     digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
-    aligned = alignment.align(docs, definitions, counts).withColumn("groups_sha256", digest).drop("groups")
-    return alignment.with_rare_links(aligned, counts).select("doc_id", *alignment.COUNTED, "groups_sha256")
+    aligned = alignment.align(docs, definitions).withColumn("groups_sha256", digest).drop("groups")
+    aligned = materialize(aligned, f"{run_dir(spark, 'alignment')}/links")
+    counts = alignment.count_pairs(aligned)
+    counted = alignment.with_rare_links(alignment.with_frequent_links(aligned, counts), counts)
+    return counted.select("doc_id", *alignment.COUNTED, "groups_sha256")
 
 
 def periodic_runs(docs: DataFrame) -> DataFrame:

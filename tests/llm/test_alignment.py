@@ -57,10 +57,14 @@ def by_hand(definitions):
     return out
 
 
+def counted_links(aligned):
+    counts = alignment.count_pairs(aligned)
+    return alignment.with_rare_links(alignment.with_frequent_links(aligned, counts), counts)
+
+
 def test_alignment_equals_that_of_single_tokens(spark, definitions):
     docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(TEXTS)], "doc_id int, text string, n_a int")
-    counted = alignment.count_pairs(docs, definitions)
-    aligned = {r.doc_id: r for r in alignment.with_rare_links(alignment.align(docs, definitions, counted), counted).collect()}
+    aligned = {r.doc_id: r for r in counted_links(alignment.align(docs, definitions)).collect()}
     expected = by_hand(definitions)
     assert not expected[8][0] and expected[6][0] and expected[7][0]
     links = [[(i, j) for i, s, e in a for j, t, f in b if s < f and t < e] for a, b in expected]
@@ -83,20 +87,30 @@ def test_alignment_equals_that_of_single_tokens(spark, definitions):
 
 def test_rare_pairs_are_counted_like_frequent_ones(spark, definitions, monkeypatch):
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(TEXTS)], "doc_id int, text string")
-    counts = alignment.count_pairs(docs, definitions)
-    usual = sorted(alignment.with_rare_links(alignment.align(docs, definitions, counts), counts).collect())
+    aligned = alignment.align(docs, definitions)
+    counts = alignment.count_pairs(aligned)
+    usual = sorted(counted_links(aligned).collect())
     for most in (0, 30):
         monkeypatch.setattr(alignment, "FREQUENT_PAIRS", most)
-        aligned = alignment.align(docs, definitions, counts)
-        assert aligned.filter("size(rare) > 0").count() > 5
-        assert sorted(alignment.with_rare_links(aligned, counts).collect()) == usual
+        frequent = alignment.with_frequent_links(aligned, counts)
+        assert frequent.filter("size(rare) > 0").count() > 5
+        assert sorted(alignment.with_rare_links(frequent, counts).collect()) == usual
+
+
+def test_links_are_looked_up_in_blocks(spark, definitions, monkeypatch):
+    docs = spark.createDataFrame([(i, f"{'oak elm ' * (i % 7)}street") for i in range(200)], "doc_id int, text string").coalesce(1)
+    aligned = alignment.align(docs, definitions)
+    counts = {r.pair: (r.links, r.best) for r in alignment.count_pairs(aligned).collect()}
+    expected = {r.doc_id: (sum(counts[p][1] for p in r.links), sum(counts[p][0] for p in r.links)) for r in aligned.collect()}
+    monkeypatch.setattr(alignment, "BLOCK_LINKS", 10)
+    assert {r.doc_id: (r.n_best, r.count_sum) for r in counted_links(aligned).collect()} == expected
 
 
 def test_pairs_that_share_a_group(spark, definitions):
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(TEXTS)], "doc_id int, text string")
-    counted = {r.pair: r.links for r in alignment.count_pairs(docs, definitions, shared_groups=True).collect()}
+    counted = {r.pair: r.links for r in alignment.count_pairs(alignment.align(docs, definitions, shared_groups=True)).collect()}
     expected = Counter()
-    for row in alignment.align(docs, definitions, alignment.count_pairs(docs, definitions)).collect():
+    for row in alignment.align(docs, definitions).collect():
         for group in filter(None, row.groups.split(";")):
             a, b = (side.split(",") for side in group.split("|"))
             expected.update((int(j) << 32) + int(i) for i in a for j in b)
@@ -105,5 +119,5 @@ def test_pairs_that_share_a_group(spark, definitions):
 
 def test_empty_table(spark, definitions):
     docs = spark.createDataFrame([], "doc_id long, text string")
-    counts = alignment.count_pairs(docs, definitions)
-    assert counts.collect() == alignment.with_rare_links(alignment.align(docs, definitions, counts), counts).collect() == []
+    aligned = alignment.align(docs, definitions)
+    assert alignment.count_pairs(aligned).collect() == counted_links(aligned).collect() == []

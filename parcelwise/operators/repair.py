@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions import geometry as G
 from ..functions.text import standardized_address
-from .locate import address_points_by_address, parcel_points, parent_id
+from .locate import address_points_by_address, locate_by_coverage, locate_permits, parcel_points, parent_id
 from .spatial import spatial_join
 
 
@@ -181,6 +181,23 @@ def repair_geocode_by_location(permits: DataFrame, parcels: DataFrame, addrs: Da
     return j.withColumn("geocode", F.coalesce(F.col("_under"), F.col("geocode"))).drop("_under")
 
 
+def locate_by_method(permits: DataFrame, parcels: DataFrame, addrs: DataFrame) -> DataFrame:
+    """Locate each source-year's rows by the lookup that covers them all, named in ``method``.
+
+    Where every address has a point, rows take that point (``address``); else, where every geocode is a parcel with a
+    shape, the parcel's interior point (``parcel``). In all other source-years, addresses and then geocodes are repaired
+    before the usual chain of lookups (``repair``). ``permits`` is read several times, so store it before.
+    """
+    methods = locate_by_coverage(permits, parcels, addrs).select(F.col("source").alias("_source"), F.col("year").alias("_year"), "method")
+    same = permits["source"].eqNullSafe(F.col("_source")) & permits["year"].eqNullSafe(F.col("_year"))
+    chosen = permits.join(methods, same).drop("_source", "_year")
+    by_address = locate_permits(chosen.filter(F.col("method") == "address"), parcels, addrs, order=("fulladdr",))
+    by_parcel = locate_permits(chosen.filter(F.col("method") == "parcel"), parcels, addrs, order=("geocode",))
+    repaired = repair_addresses(chosen.filter(F.col("method") == "repair"), addrs)
+    repaired = locate_permits(repair_geocode_by_address(repaired, parcels, addrs).drop("changed"), parcels, addrs)
+    return by_address.unionByName(by_parcel).unionByName(repaired)
+
+
 def snap_misplaced(located: DataFrame, parcels: DataFrame) -> DataFrame:
     """Move every located row of a geocode whose own parcel misses one of its points to that parcel's interior point."""
     shapes = parcels.filter(F.col("geometry").isNotNull()).select(F.col("parcelid").alias("geocode"), "geometry").distinct()
@@ -227,12 +244,14 @@ def repair_invalid_points(located: DataFrame, parcels: DataFrame, addrs: DataFra
     )
     j = located.join(fixes, "address", "left")
     fix = F.col("x").isNull() & F.col("_c").isNotNull()
-    return (
-        j.withColumn("x", F.when(fix, F.col("_c.x")).otherwise(F.col("x")))
-        .withColumn("y", F.when(fix, F.col("_c.y")).otherwise(F.col("y")))
-        .withColumn("fixed", fix)
-        .drop("_c")
-    )
+    # All at once, since the condition reads x as it was.
+    return j.withColumns(
+        {
+            "x": F.when(fix, F.col("_c.x")).otherwise(F.col("x")),
+            "y": F.when(fix, F.col("_c.y")).otherwise(F.col("y")),
+            "fixed": fix,
+        }
+    ).drop("_c")
 
 
 def fill_null_points(located: DataFrame, addrs: DataFrame) -> DataFrame:
@@ -242,9 +261,11 @@ def fill_null_points(located: DataFrame, addrs: DataFrame) -> DataFrame:
     )
     j = located.join(best, "address", "left")
     fill = F.col("x").isNull() & F.col("_ax").isNotNull()
-    return (
-        j.withColumn("geocode", F.when(fill, F.col("point_parcelid")).otherwise(F.col("geocode")))
-        .withColumn("x", F.when(fill, F.col("_ax")).otherwise(F.col("x")))
-        .withColumn("y", F.when(fill, F.col("_ay")).otherwise(F.col("y")))
-        .drop("_ax", "_ay", "point_parcelid")
-    )
+    # All at once, since the condition reads x as it was.
+    return j.withColumns(
+        {
+            "geocode": F.when(fill, F.col("point_parcelid")).otherwise(F.col("geocode")),
+            "x": F.when(fill, F.col("_ax")).otherwise(F.col("x")),
+            "y": F.when(fill, F.col("_ay")).otherwise(F.col("y")),
+        }
+    ).drop("_ax", "_ay", "point_parcelid")

@@ -187,17 +187,17 @@ def snap_to_project(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def locate_and_repair(spark: SparkSession, folder: str) -> DataFrame:
-    """The older locating job: record the lookup that would cover each source-year, place
-    condo units on their parent parcel, then fix misplaced, unusable and missing points."""
+    """The older locating job: each source-year is located by the lookup that covers it, condo
+    units go on their parent parcel, then misplaced, unusable and missing points are fixed."""
     i = Inputs(spark, folder, "locate_and_repair")
-    method = locate.locate_by_coverage(i.overridden, i.parcels, i.addrs).select("source", "year", "method")
+    permits = materialize(i.overridden, f"{i.out}/permits")
+    located = materialize(repair.locate_by_method(permits, i.parcels, i.addrs), f"{i.out}/located")
     members = layers.parent_parcels(i.parcels, 4)
-    by_prefix = locate.locate_by_prefix(i.located, layers.member_points(members, "parent_id"))
+    by_prefix = locate.locate_by_prefix(located, layers.member_points(members, "parent_id"))
     snapped = repair.snap_misplaced(by_prefix, i.parcels).drop("moved")
     fixed = repair.repair_invalid_points(snapped, i.parcels, i.addrs).drop("fixed")
     filled = repair.fill_null_points(fixed, i.addrs)
-    out = filled.join(method, ["source", "year"], "left")
-    return out.select("source", "year", "permit_number", "geocode", "address", "dwellings", "notes", "x", "y", "method")
+    return filled.select("source", "year", "permit_number", "geocode", "address", "dwellings", "notes", "x", "y", "method")
 
 
 # ------------------------------------------------------------------------------ audits

@@ -71,6 +71,18 @@ def test_unknown_addresses_take_a_known_one(spark, addrs):
     }
 
 
+def test_address_pieces_are_merged_not_broadcast(spark, tmp_path, capsys):
+    known = [("7 N ELM ST",), ("7 ELM RD",), ("8 OAK ST",)]
+    spark.createDataFrame(known, "fulladdress string").write.parquet(f"{tmp_path}/known")
+    permits = [("city", 2012, f"p{n}", A, a) for n, a in enumerate(["7 ELM ST", "7 S ELM ST", "8 OAK ST", None])]
+    repaired = repair.repair_addresses(spark.createDataFrame(permits, PERMITS), spark.read.parquet(f"{tmp_path}/known"))
+    assert by_number(repaired, "address") == {"p0": ("7 ELM RD",), "p1": ("7 ELM RD",), "p2": ("8 OAK ST",), "p3": (None,)}
+    capsys.readouterr()
+    repaired.explain()
+    joins = [line for line in capsys.readouterr().out.splitlines() if "Join [_num" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
+
+
 def test_misplaced_points_move_onto_their_parcel(spark, parcels):
     rows = [
         ("city", 2012, "inside", A, None, "geocode", 5.0, 5.0),

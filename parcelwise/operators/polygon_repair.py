@@ -53,19 +53,17 @@ def repair_polygons(layer: DataFrame, key: str = "parcelid") -> DataFrame:
 
     ``reason`` is the row's validity problem before repair. Valid and null shapes
     pass through unchanged (``repaired`` false). Unclosed and self-crossing
-    shapes are rebuilt (``repaired`` true). ``valid`` checks the final shape
-    again: true when it is a non-null shape with no problem left.
+    shapes are rebuilt (``repaired`` true) and checked again. ``valid`` is true
+    when the final shape is non-null and has no problem left.
     """
-    flagged = layer.select(key, "geometry", G.ring_issue(F.col("geometry")).alias("reason"))
+    # Exploding the single reason keeps Spark from working it out again for each use below.
+    flagged = layer.select(key, "geometry", F.explode(F.array(G.ring_issue(F.col("geometry")))).alias("reason"))
     good = flagged.filter(F.col("reason").isin("ok", "null")).select(
-        key, "reason", F.lit(False).alias("repaired"), "geometry"
+        key, "reason", F.lit(False).alias("repaired"), (F.col("reason") == "ok").alias("valid"), "geometry"
     )
     bad = flagged.filter(~F.col("reason").isin("ok", "null"))
     schema = f"{key} {layer.schema[key].dataType.simpleString()}, reason string, geometry {layer.schema['geometry'].dataType.simpleString()}"
     rebuilt = bad.mapInPandas(_repair_batches(key), schema=schema).select(
-        key, "reason", F.lit(True).alias("repaired"), "geometry"
-    )
-    out = good.unionByName(rebuilt)
-    return out.withColumn("valid", G.ring_issue(F.col("geometry")) == "ok").select(
-        key, "reason", "repaired", "valid", "geometry"
+        key, "reason", F.lit(True).alias("repaired"), (G.ring_issue(F.col("geometry")) == "ok").alias("valid"), "geometry"
     )
+    return good.unionByName(rebuilt)

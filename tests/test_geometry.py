@@ -1,5 +1,6 @@
 """Geometry expressions and the grid spatial join, checked against plain-Python brute force."""
 
+import math
 import random
 
 import pytest
@@ -136,3 +137,12 @@ def test_survey_feet_conversion(spark):
     assert out[1].srid == 2256 and out[2].srid == 2256
     assert out[1].geometry[0][0][1].x == pytest.approx(1_000_000 * 1.000002000004)
     assert out[2].geometry[0][0][1].x == 1.0
+
+
+def test_ring_issue_of_a_ring_with_many_vertices(spark):
+    turns = [2 * math.pi * k / 500 for k in range(500)]
+    ring = [(1000 * math.cos(t), 1000 * math.sin(t)) for t in turns]
+    swapped = [*ring[:250], ring[251], ring[250], *ring[252:]]
+    df = spark.createDataFrame([(k, to_rows([[[*r, r[0]]]])) for k, r in (("round", ring), ("swapped", swapped))], f"k string, geometry {GEOMETRY_SCHEMA}")
+    got = {r.k: r.reason for r in df.select("k", G.ring_issue(F.col("geometry")).alias("reason")).collect()}
+    assert got == {"round": "ok", "swapped": "self_crossing"}

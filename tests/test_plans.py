@@ -4,6 +4,8 @@ import contextlib
 import io
 
 from parcelwise.plans import jobs
+from parcelwise.plans.inputs import Inputs
+from parcelwise.sources.sheets import CITY_FIELDS, sheet_records
 
 
 def _plan_text(df):
@@ -27,3 +29,20 @@ def test_spatial_join_plan_is_keyed_by_cell(spark, sf0001):
     plan = _plan_text(jobs.spatial_join(spark, sf0001))
     assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
     assert "_cx" in plan and "_cy" in plan
+
+
+def test_sheet_rows_stay_where_they_are_read(spark, tmp_path):
+    rows = spark.createDataFrame([("city_2014_01.xlsx", 5, list(CITY_FIELDS.values()))], "file string, row_no int, cells array<string>")
+    rows.write.parquet(f"{tmp_path}/rows")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan_text(sheet_records(spark.read.parquet(f"{tmp_path}/rows"), 5, CITY_FIELDS))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_only_stored_permits_keep_their_descriptions(spark, sf0001):
+    assert "description" not in Inputs(spark, sf0001).located.columns
+    assert "description" in Inputs(spark, sf0001, details=True).located.columns

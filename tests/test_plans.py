@@ -3,6 +3,8 @@
 import contextlib
 import io
 
+from pyspark.sql import functions as F
+
 from parcelwise.plans import jobs
 from parcelwise.plans.inputs import Inputs
 from parcelwise.sources.sheets import CITY_FIELDS, sheet_records
@@ -31,6 +33,16 @@ def test_spatial_join_plan_is_keyed_by_cell(spark, sf0001):
     assert "_cx" in plan and "_cy" in plan
 
 
+def test_tables_are_judged_by_their_rows(spark, tmp_path):
+    # A few megabytes of files, but many more of rows.
+    rows = spark.range(400_000).select(F.format_string("%d OAK ST", "id").alias("fulladdress"), F.hex(F.md5(F.col("id").cast("string"))).alias("parcelid"))
+    rows.select("fulladdress").coalesce(1).write.parquet(f"{tmp_path}/address_points.parquet")
+    rows.coalesce(1).write.parquet(f"{tmp_path}/tax_parcels.parquet")
+    i = Inputs(spark, str(tmp_path))
+    plan = _plan_text(i.table("tax_parcels").join(i.table("address_points"), "fulladdress"))
+    assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
+
+
 def test_sheet_rows_stay_where_they_are_read(spark, tmp_path):
     rows = spark.createDataFrame([("city_2014_01.xlsx", 5, list(CITY_FIELDS.values()))], "file string, row_no int, cells array<string>")
     rows.write.parquet(f"{tmp_path}/rows")

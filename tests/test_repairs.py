@@ -138,3 +138,12 @@ def test_condo_units_go_on_their_parent_parcel(spark):
         "other lot": (None, None, None),
         "located": ("geocode", 1.0, 2.0),
     }
+
+
+def test_patterns_are_worked_out_for_unknown_addresses_only(spark, addrs, tmp_path):
+    spark.createDataFrame([("city", 2014, "p", A, "11 ELM ST")], PERMITS).write.parquet(f"{tmp_path}/permits")
+    out = repair.repair_addresses(spark.read.parquet(f"{tmp_path}/permits"), addrs)
+    plan = out._jdf.queryExecution().optimizedPlan().toString()
+    # Nothing but the test for null may be asked of every permit row.
+    filters = [line for line in plan.splitlines() if "Filter" in line and "regexp" in line]
+    assert not filters, filters

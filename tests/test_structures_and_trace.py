@@ -52,6 +52,21 @@ def test_structures_are_projected_and_bad_positions_set_aside(delivered):
     assert (found[7].geometry[0].x, found[7].geometry[0].y) == pytest.approx((1968503.937, 0), abs=1e-4)
 
 
+def test_located_permits_do_not_meet_in_one_task(spark, delivered):
+    schema = "permit_number string, address string, notes string, x double, y double"
+    located = spark.createDataFrame([(str(n), "1 OAK ST", "geocode", 5.0, 6.0) for n in range(100)], schema).repartition(4)
+    placed, _ = structures.import_structures(delivered)
+    held = {name: spark.conf.get(name) for name in ("spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold")}
+    try:
+        for name, value in zip(held, ("false", "-1"), strict=True):
+            spark.conf.set(name, value)
+        found = structures.locate_by_structures(located, placed).select("notes", F.spark_partition_id().alias("task")).collect()
+    finally:
+        for name, value in held.items():
+            spark.conf.set(name, value)
+    assert {r.notes for r in found} == {"geocode"} and len({r.task for r in found}) == 4
+
+
 def test_only_lost_permits_move_to_structures(spark, delivered):
     rows = [("a", "1 OAK ST", None, None, None), ("b", "1 OAK ST", "geocode", 5.0, 6.0), ("c", "5 OAK ST", None, None, None), ("d", None, None, None, None)]
     located = spark.createDataFrame(rows, "permit_number string, address string, notes string, x double, y double")

@@ -5,6 +5,7 @@ import io
 
 from pyspark.sql import functions as F
 
+from parcelwise.operators import spatial
 from parcelwise.plans import jobs
 from parcelwise.plans.inputs import Inputs
 from parcelwise.sources.sheets import CITY_FIELDS, sheet_records
@@ -33,6 +34,17 @@ def test_spatial_join_plan_is_keyed_by_cell(spark, sf0001):
     assert "_cx" in plan and "_cy" in plan
 
 
+def test_points_are_never_broadcast(spark):
+    points = spark.range(1000).select((F.col("id") + 0.5).alias("x"), F.lit(0.5).alias("y"))
+    corners = [F.struct((F.col("id") + dx).cast("double").alias("x"), F.lit(float(dy)).alias("y")) for dx, dy in ((0, 0), (1, 0), (1, 1), (0, 1), (0, 0))]
+    squares = spark.range(20_000).select("id", F.array(F.array(F.array(*corners))).alias("geometry"))
+    for layer, join in ((squares, "SortMergeJoin"), (squares.filter("id < 500"), "BroadcastHashJoin")):
+        joined = spatial.spatial_join(points, layer)
+        plan = _plan_text(joined)
+        assert join in plan and ("BroadcastExchange" in plan) == (join == "BroadcastHashJoin")
+        assert joined.filter("id = floor(x)").count() == joined.count() == min(1000, layer.count())
+
+
 def test_tables_are_judged_by_their_rows(spark, tmp_path):
     # A few megabytes of files, but many more of rows.
     rows = spark.range(400_000).select(F.format_string("%d OAK ST", "id").alias("fulladdress"), F.hex(F.md5(F.col("id").cast("string"))).alias("parcelid"))

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import json
 import re
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 from itertools import chain, count
@@ -182,9 +183,10 @@ class Reader:
         self.sizes = [np.array([len(t) for t in of]) for of in (self.bytes_a, self.bytes_b)]
         #: Every id in writing, followed by each of the marks in turn.
         self.written = [f"{n}{mark}" for mark in MARKS for n in range(max(map(len, self.sizes)))]
-        self.known: dict[str, tuple[list[int], list[int]]] = {}
+        #: The ids of each part by both tokenizers, in four bytes each: lists of numbers take several times that room.
+        self.known: dict[str, tuple[bytes, bytes]] = {}
 
-    def tokens(self, parts: list[str]) -> Iterator[tuple[list[int], list[int]]]:
+    def tokens(self, parts: list[str]) -> Iterator[tuple[bytes, bytes]]:
         """The ids of each part by both tokenizers; none if one of them does not give it back byte for byte."""
         for first in range(0, len(parts), COMPARED_PARTS):
             some = parts[first : first + COMPARED_PARTS]
@@ -194,7 +196,7 @@ class Reader:
             if "\n".join(some).encode() != b"\n".join(b"".join(map(self.bytes_b.__getitem__, ids)) for ids in b):
                 whole = [b"".join(map(self.bytes_b.__getitem__, ids)) == part.encode() for part, ids in zip(some, b, strict=True)]
                 a, b = ([ids if kept else [] for ids, kept in zip(of, whole, strict=True)] for of in (a, b))
-            yield from zip(a, b, strict=True)
+            yield from zip(*([array("i", ids).tobytes() for ids in of] for of in (a, b)), strict=True)
 
     def read(self, texts: list[str]) -> Texts:
         """Texts that one of the tokenizers does not give back have no parts, like empty ones."""
@@ -209,8 +211,8 @@ class Reader:
         ids = zip(*map(self.known.__getitem__, numbers), strict=True) if numbers else ([], [])
         columns = []
         for of_part, sizes in zip(ids, self.sizes, strict=True):
-            first = np.concatenate([[0], np.cumsum(np.fromiter(map(len, of_part), np.int64, len(of_part)))])
-            tokens = np.fromiter(chain.from_iterable(of_part), np.int64, first[-1])
+            first = np.concatenate([[0], np.cumsum(np.fromiter(map(len, of_part), np.int64, len(of_part)) // 4)])
+            tokens = np.frombuffer(b"".join(of_part), np.int32).astype(np.int64)
             columns.append((tokens, first, np.cumsum(sizes[tokens])))
         (a, a_first, a_ends), (b, b_first, b_ends) = columns
         parts = Aligned(a, b, a_first, b_first, a_ends, b_ends)

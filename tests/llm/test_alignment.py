@@ -1,6 +1,7 @@
 """Token alignment against sets of bytes worked out token by token."""
 
 import os
+import tracemalloc
 from collections import Counter
 
 import pytest
@@ -106,6 +107,18 @@ def test_links_are_looked_up_in_blocks(spark, definitions, monkeypatch):
     assert {r.doc_id: (r.n_best, r.count_sum) for r in counted_links(aligned).collect()} == expected
 
 
+def test_remembered_tokens_take_little_room(definitions):
+    reader = alignment.Reader(definitions)
+    # Made up for the test: long numbers, each a part of many tokens.
+    texts = [" ".join(str(7 ** (300 + i)) for i in range(500))]
+    reader.read(["1"])
+    tracemalloc.start()
+    n_tokens = sum(len(ids) for ids in reader.read(texts).parts[:2])
+    room = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert n_tokens > 100_000 and room < 12 * n_tokens
+
+
 def test_pairs_that_share_a_group(spark, definitions):
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(TEXTS)], "doc_id int, text string")
     counted = {r.pair: r.links for r in alignment.count_pairs(alignment.align(docs, definitions, shared_groups=True)).collect()}

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from parcelwise.operators.dissolve import dissolve, shared_land
-from parcelwise.operators.outline import Tile, assemble, outline_pieces
+from parcelwise.operators.outline import Parts, Tile, assemble, grouped_outlines, grouped_shapes, outline_pieces
 
 from .shapes import GEOMETRY_SCHEMA, bow_tie, point_in_shape, rect, to_rows
 
@@ -46,6 +46,31 @@ def test_points_lie_inside_exactly_if_the_parts_hold_them(layers):
             assert sum(inside([r[:-1] for r in part], x, y) for part in shape) == covered, trial
 
 
+def test_shapes_on_one_spot_are_outlined_together_without_meeting():
+    """Many small groups in one call give what a call for each of them gives."""
+    rng = random.Random(7)
+    groups = [random_parts(rng) for _ in range(80)]
+    tile = Tile(-0.5, -0.5, 3.5)
+    parts = [part for group in groups for part in group]
+    rings = [ring for part in parts for ring in part]
+    together = Parts(
+        np.concatenate(rings),
+        np.array([len(r) for r in rings]),
+        np.repeat(np.arange(len(parts)), [len(p) for p in parts]),
+        np.repeat(np.arange(len(groups)), [len(g) for g in groups]),
+        np.zeros(len(parts), int),
+    )
+    for tiles in (None, np.array([tile] * len(groups))):
+        pieces, group = grouped_outlines(together, 1, tiles)
+        shapes = grouped_shapes(pieces, group, len(groups))
+        for n, own in enumerate(groups):
+            alone = outline_pieces(own, np.zeros(len(own), int), 1, None if tiles is None else tile)
+            assert np.array_equal(pieces[group == n], alone), n
+            shape, area = assemble(alone)
+            assert shapes.part_ends[n + 1] - shapes.part_ends[n] == len(shape), n
+            assert shapes.area[n] == pytest.approx(area), n
+
+
 def _layer(spark, rows):
     return spark.createDataFrame([(k, to_rows(g)) for k, g in rows], f"key string, geometry {GEOMETRY_SCHEMA}")
 

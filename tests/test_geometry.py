@@ -146,3 +146,22 @@ def test_ring_issue_of_a_ring_with_many_vertices(spark):
     df = spark.createDataFrame([(k, to_rows([[[*r, r[0]]]])) for k, r in (("round", ring), ("swapped", swapped))], f"k string, geometry {GEOMETRY_SCHEMA}")
     got = {r.k: r.reason for r in df.select("k", G.ring_issue(F.col("geometry")).alias("reason")).collect()}
     assert got == {"round": "ok", "swapped": "self_crossing"}
+
+
+def test_only_closed_convex_rings_of_up_to_four_sides_are_small_and_convex(spark):
+    rings = {
+        "square": [(0, 0), (2, 0), (2, 2), (0, 2), (0, 0)],
+        "clockwise": [(0, 0), (0, 2), (2, 2), (2, 0), (0, 0)],
+        "triangle": [(0, 0), (2, 0), (1, 1), (0, 0)],
+        "arrow": [(0, 0), (4, 0), (1, 1), (0, 4), (0, 0)],
+        "bow tie": [(0, 0), (2, 2), (2, 0), (0, 2), (0, 0)],
+        "line": [(0, 0), (1, 1), (2, 2), (0, 0)],
+        "open": [(0, 0), (2, 0), (2, 2), (0, 2)],
+        "five sides": [(0, 0), (2, 0), (3, 1), (2, 2), (0, 2), (0, 0)],
+        "no height": [(0, 0), (2, None), (1, 1), (0, 0)],
+        "empty": [],
+    }
+    rows = [(k, [[[(float(x), None if y is None else float(y)) for x, y in ring]]]) for k, ring in rings.items()]
+    df = spark.createDataFrame(rows, "k string, geometry array<array<array<struct<x: double, y: double>>>>")
+    convex = F.transform(F.flatten("geometry"), G.is_small_and_convex)[0]
+    assert {r.k: r.convex for r in df.select("k", convex.alias("convex")).collect()} == {k: k in ("square", "clockwise", "triangle") for k in rings}
